@@ -174,3 +174,74 @@ SELECT id, ts, itemname, temperature, humidity, carbonDioxide, illuminance, pres
        CASE WHEN i < ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split
 FROM ranked
 """
+
+
+def _forest(trees: int = 10, depth: int = 12, seed: int = 7):
+    from pyspark.ml.classification import RandomForestClassifier
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label", featuresCol="features")
+
+
+def _occupancy_features(rows: DataFrame) -> DataFrame:
+    from sensilab.models.features import as_vector
+    return rows.withColumn("features", as_vector(F.array(*[F.col(c) for c in OCCUPANCY_FEATURES])))
+
+
+def building_occupancy_forest(spark: SparkSession, table_dir: str, trees: int = 10, out: str | None = None) -> DataFrame:
+    """Random forest (10 trees) predicting occupancy from filled metrics: fit on the training
+    rows, applied to the test rows. The classification report and the training and test accuracy
+    are written beside the predictions."""
+    from sensilab.session import run_folder
+
+    out = out or run_folder(spark, "building_occupancy_forest")
+    rows = _occupancy_features(holdout_rows(table(spark, table_dir, "building_log"))).persist()
+    try:
+        model = _forest(trees).fit(rows.where(F.col("split") == "train"))
+        scored = model.transform(rows).withColumn("prediction", F.col("prediction").cast("int"))
+        scored = scored.select("id", "ts", "itemname", "label", "prediction", "split").persist()
+        test = scored.where(F.col("split") == "test")
+        classification_report(test, "label", "prediction", [0, 1]).coalesce(1).write.mode("errorifexists").json(f"{out}/report")
+        scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg(
+            F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0)).alias("accuracy")).coalesce(1).write.mode(
+            "errorifexists").json(f"{out}/accuracy")
+        test.drop("split").write.mode("errorifexists").parquet(f"{out}/predictions")
+        scored.unpersist()
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(f"{out}/predictions")
+
+
+LEARNING_FRACTIONS = [0.1, 0.325, 0.55, 0.775, 1.0]
+
+
+def building_learning_curve(spark: SparkSession, table_dir: str, folds: int = 5, trees: int = 10,
+                            parallelism: int = 4) -> DataFrame:
+    """Training and validation accuracy of the occupancy forest at five training sizes: for each
+    fraction and each of five hash-assigned folds, a forest is fitted on that fraction of the
+    other folds' rows and scored on them and on the held-out fold. Fits run concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    rows = _occupancy_features(holdout_rows(table(spark, table_dir, "building_log")).where(F.col("split") == "train"))
+    key = [F.col("time"), F.col("itemname"), F.coalesce(F.col("value"), F.lit(""))]
+    from sensilab.functions import hash_unit
+    rows = rows.select("features", "label", F.floor(hash_unit(5, *key) * folds).cast("int").alias("fold"),
+                       hash_unit(6, *key).alias("u")).persist()
+
+    def run(task):
+        fraction, fold = task
+        train = rows.where((F.col("fold") != fold) & (F.col("u") < fraction))
+        model = _forest(trees).fit(train)
+        hit = F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0))
+        tr = model.transform(train).agg(F.count(F.lit(1)).alias("n"), hit.alias("acc")).first()
+        va = model.transform(rows.where(F.col("fold") == fold)).agg(hit.alias("acc")).first()
+        return (fraction, fold, float(tr["n"]), float(tr["acc"]), None if va["acc"] is None else float(va["acc"]))
+
+    try:
+        tasks = [(f, k) for f in LEARNING_FRACTIONS for k in range(folds)]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(run, tasks))
+    finally:
+        rows.unpersist()
+    scores = spark.createDataFrame(results, "fraction double, fold int, n double, train double, val double")
+    return scores.groupBy("fraction").agg(F.avg("n").alias("n_train"), F.avg("train").alias("train_mean"),
+                                          F.stddev_pop("train").alias("train_sd"), F.avg("val").alias("val_mean"),
+                                          F.stddev_pop("val").alias("val_sd"))
