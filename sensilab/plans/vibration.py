@@ -81,9 +81,10 @@ def vibration_window_spectrum(spark: SparkSession, table_dir: str) -> DataFrame:
 def scaled_examples(spectra: DataFrame) -> DataFrame:
     """The real part of each window's spectrum scaled to 0..1 within the window and axis (all 0
     when constant): the input rows of the health classifier."""
-    lo, hi = F.array_min("re"), F.array_max("re")
+    bounded = spectra.select("device_id", "window_id", "axis", "re", F.array_min("re").alias("_lo"), F.array_max("re").alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
     scaled = F.transform("re", lambda v: F.when(hi == lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo)))
-    return spectra.select("device_id", "window_id", "axis", scaled.alias("features"))
+    return bounded.select("device_id", "window_id", "axis", scaled.alias("features"))
 
 
 def vibration_spectrum_examples(spark: SparkSession, table_dir: str) -> DataFrame:
