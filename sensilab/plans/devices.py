@@ -67,17 +67,18 @@ def motion_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return motion_rows(table(spark, table_dir, "device_events"), table(spark, table_dir, "recordings"))
 
 
-def thermostat_alerts_of(events: DataFrame) -> DataFrame:
+def thermostat_alerts_of(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Safe or critical alert texts for thermostat status messages with a numeric temperature
     (<= limit is safe). Messages without one emit nothing."""
     temp = lenient_double(F.from_json("payload", THERMOSTAT_PAYLOAD)["d"]["temp"])
-    rows = events.select("event_id", "device_id", "ts", temp.alias("temp")).where(F.col("temp").isNotNull())
+    keep = keep or []
+    rows = events.select("event_id", "device_id", "ts", temp.alias("temp"), *keep).where(F.col("temp").isNotNull())
     critical = F.col("temp") > F.lit(TEMPERATURE_LIMIT)
     text = number_text(F.col("temp"))
     message = F.when(critical, F.format_string("Temperature (%s) critical", text)).otherwise(
         F.format_string("Temperature (%s) within safe limits", text))
     return rows.select("event_id", "device_id", "ts", "temp",
-                       F.when(critical, F.lit("critical")).otherwise(F.lit("safe")).alias("level"), message.alias("message"))
+                       F.when(critical, F.lit("critical")).otherwise(F.lit("safe")).alias("level"), message.alias("message"), *keep)
 
 
 def device_event_subscribe(spark: SparkSession, table_dir: str, device_type: str = "phone",

@@ -11,35 +11,29 @@ from sensilab.plans.devices import (ANY, DEVICE_EVENT_SCHEMA, MOTION_COLUMNS, la
 from sensilab.session import run_folder, table
 from sensilab.streaming.sources import run_to_end, table_stream
 
-# Redelivered copies repeat the whole message, arrival time included, so duplicates are
-# matched within this much arrival time; older state is dropped.
-DEDUP_HORIZON = "1 day"
-
-
-def distinct_messages(stream: DataFrame) -> DataFrame:
-    """One row per event id across micro-batches, with state bounded by the arrival watermark."""
-    return stream.withWatermark("received", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
+from sensilab.streaming.sinks import insert_new
 
 
 def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream phone accel messages into the flat, labelled motion store.
 
     Each micro-batch is parsed once and fanned out to the store, a JSON debug tap and a
-    quarantine for unparseable payloads. Outputs are written under folders keyed by batch id
-    and overwritten on replay, so a restart after a failure never duplicates rows; the
-    checkpoint holds the source offsets and the de-duplication state.
+    quarantine for unparseable payloads. The store only receives event ids it does not hold yet
+    (checked within the arrival days the batch touches), and the tap and quarantine are written
+    under folders keyed by batch id, so a replayed batch after a failure duplicates nothing; the
+    checkpoint holds the source offsets.
     """
     out = out or run_folder(spark, "phone_motion_ingest")
     recordings = table(spark, table_dir, "recordings")
     events = table_stream(spark, table_dir, "device_events", DEVICE_EVENT_SCHEMA, max_files_per_trigger)
-    phone = distinct_messages(subscribe(events, "phone", ANY, "accel"))
+    phone = subscribe(events, "phone", ANY, "accel")
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_motion(batch).persist()
+        parsed = parse_motion(batch).withColumn("day", utc_day("received")).persist()
         try:
-            good = label_motion(parsed.where(F.col("_valid")), recordings).select(*MOTION_COLUMNS)
-            good.write.mode("overwrite").parquet(f"{out}/store/batch={batch_id}")
-            good.write.mode("overwrite").json(f"{out}/debug/batch={batch_id}")
+            good = label_motion(parsed.where(F.col("_valid")), recordings).select(*MOTION_COLUMNS, "day")
+            stored = insert_new(good, f"{out}/store", "event_id", "day")
+            stored.drop("day").write.mode("overwrite").json(f"{out}/debug/batch={batch_id}")
             bad = parsed.where(~F.col("_valid")).select(
                 "event_id", "device_id", "ts", "received", "payload", F.lit("payload is not an object with an object d").alias("reason"))
             bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
@@ -49,29 +43,35 @@ def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = N
     query = (phone.writeStream.foreachBatch(fan_out).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{out}/store").drop("batch").select(*MOTION_COLUMNS)
+    return spark.read.parquet(f"{out}/store").select(*MOTION_COLUMNS)
 
 
 def thermostat_alerts(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream thermostat status messages into safe or critical alert texts (file sink with an
-    exactly-once commit log)."""
+    """Stream thermostat status messages into safe or critical alert texts; each event id is
+    appended once, whatever the batch boundaries or restarts."""
     out = out or run_folder(spark, "thermostat_alerts")
     events = table_stream(spark, table_dir, "device_events", DEVICE_EVENT_SCHEMA, max_files_per_trigger)
-    status = distinct_messages(subscribe(events, "thermostat", ANY, "status"))
-    alerts = thermostat_alerts_of(status)
-    query = (alerts.writeStream.format("parquet").option("path", f"{out}/alerts")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    status = subscribe(events, "thermostat", ANY, "status")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        insert_new(thermostat_alerts_of(batch.withColumn("day", utc_day("received")), keep=["day"]),
+                   f"{out}/alerts", "event_id", "day")
+
+    query = (status.writeStream.foreachBatch(append).option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{out}/alerts")
+    return spark.read.parquet(f"{out}/alerts").drop("day")
 
 
 def device_event_archive(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Archive every distinct message once into a folder partitioned by the UTC day of arrival."""
     out = out or run_folder(spark, "device_event_archive")
     events = table_stream(spark, table_dir, "device_events", DEVICE_EVENT_SCHEMA, max_files_per_trigger)
-    archived = distinct_messages(events).withColumn("day", utc_day("received"))
-    query = (archived.writeStream.format("parquet").partitionBy("day").option("path", f"{out}/archive")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    def append(batch: DataFrame, batch_id: int) -> None:
+        insert_new(batch.withColumn("day", utc_day("received")), f"{out}/archive", "event_id", "day")
+
+    query = (events.writeStream.foreachBatch(append).option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
     run_to_end(query)
     back = spark.read.parquet(f"{out}/archive")
     return back.select("event_id", "device_type", "device_id", "event_type", "format", "ts", "received",

@@ -15,29 +15,66 @@ from sensilab.streaming.sources import run_to_end, table_stream
 
 VIBRATION_SCHEMA = "device_id string, seq bigint, ts timestamp, x double, y double, z double"
 WINDOW_SCHEMA = "device_id string, window_id bigint, pos int, seq bigint, x double, y double, z double"
-STATE_SCHEMA = "next_window bigint, seq array<bigint>, x array<double>, y array<double>, z array<double>"
-# Re-sent points repeat the whole row, event time included; duplicates are matched within this horizon.
-RESEND_HORIZON = "10 minutes"
+STATE_SCHEMA = ("next_window bigint, seq array<bigint>, x array<double>, y array<double>, z array<double>, "
+                "done_lo array<bigint>, done_hi array<bigint>")
+
+
+def _merge_intervals(lo: np.ndarray, hi: np.ndarray, seqs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union of closed intervals [lo, hi] and the integer points ``seqs``, as sorted disjoint
+    intervals with adjacent ones joined."""
+    seqs = np.unique(seqs)
+    if seqs.size:
+        breaks = np.nonzero(np.diff(seqs) != 1)[0]
+        starts = np.concatenate([[seqs[0]], seqs[breaks + 1]])
+        ends = np.concatenate([seqs[breaks], [seqs[-1]]])
+        lo, hi = np.concatenate([lo, starts]), np.concatenate([hi, ends])
+    if lo.size == 0:
+        return lo.astype(np.int64), hi.astype(np.int64)
+    order = np.argsort(lo, kind="stable")
+    lo, hi = lo[order], hi[order]
+    out_lo, out_hi = [int(lo[0])], [int(hi[0])]
+    for a, b in zip(lo[1:], hi[1:]):
+        if a <= out_hi[-1] + 1:
+            out_hi[-1] = max(out_hi[-1], int(b))
+        else:
+            out_lo.append(int(a))
+            out_hi.append(int(b))
+    return np.asarray(out_lo, dtype=np.int64), np.asarray(out_hi, dtype=np.int64)
 
 
 def window_emitter(size: int = WINDOW_SIZE):
     """State function for ``applyInPandasWithState``: merge the device's new points into its
-    buffer (each seq once), emit every full window of the ``size`` lowest seqs and keep the rest."""
+    buffer (each seq once), emit every full window of the ``size`` lowest seqs and keep the rest.
+
+    The state also records every emitted seq as a list of intervals (compact while seqs are
+    mostly consecutive), so a re-sent point arriving after its window was emitted is recognised
+    exactly and never emitted twice, with no watermark that could drop late points."""
 
     def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         device = key[0]
         if state.exists:
-            next_window, seq, x, y, z = state.get
+            next_window, seq, x, y, z, done_lo, done_hi = state.get
             buf = pd.DataFrame({"seq": np.asarray(seq, dtype=np.int64), "x": np.asarray(x, dtype=float),
                                 "y": np.asarray(y, dtype=float), "z": np.asarray(z, dtype=float)})
+            done_lo, done_hi = np.asarray(done_lo, dtype=np.int64), np.asarray(done_hi, dtype=np.int64)
         else:
-            next_window, buf = 0, pd.DataFrame({"seq": np.zeros(0, dtype=np.int64), "x": [], "y": [], "z": []})
-        new = [b[["seq", "x", "y", "z"]] for b in batches]
-        points = pd.concat([buf] + new, ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
+            next_window = 0
+            buf = pd.DataFrame({"seq": np.zeros(0, dtype=np.int64), "x": np.zeros(0), "y": np.zeros(0), "z": np.zeros(0)})
+            done_lo, done_hi = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        new = [b[["seq", "x", "y", "z"]] for b in batches if len(b)]
+        points = pd.concat([buf] + new, ignore_index=True).drop_duplicates("seq")
+        if done_lo.size:
+            s = points["seq"].to_numpy(dtype=np.int64)
+            at = np.searchsorted(done_lo, s, side="right") - 1
+            emitted = (at >= 0) & (s <= done_hi[np.maximum(at, 0)])
+            points = points[~emitted]
+        points = points.sort_values("seq", kind="stable")
         full = len(points) // size
         out = points.iloc[: full * size]
         rest = points.iloc[full * size:]
-        state.update((int(next_window + full), rest["seq"].tolist(), rest["x"].tolist(), rest["y"].tolist(), rest["z"].tolist()))
+        done_lo, done_hi = _merge_intervals(done_lo, done_hi, out["seq"].to_numpy(dtype=np.int64))
+        state.update((int(next_window + full), rest["seq"].tolist(), rest["x"].tolist(), rest["y"].tolist(), rest["z"].tolist(),
+                      done_lo.tolist(), done_hi.tolist()))
         if full:
             idx = np.arange(full * size)
             yield pd.DataFrame({"device_id": device, "window_id": next_window + idx // size, "pos": (idx % size).astype(np.int32),
@@ -49,8 +86,7 @@ def window_emitter(size: int = WINDOW_SIZE):
 
 def stream_windows(points: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Full count windows of a point stream, per device, with checkpointed buffer state."""
-    distinct = points.withWatermark("ts", RESEND_HORIZON).dropDuplicatesWithinWatermark(["device_id", "seq"])
-    return distinct.groupBy("device_id").applyInPandasWithState(
+    return points.groupBy("device_id").applyInPandasWithState(
         window_emitter(size), WINDOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
