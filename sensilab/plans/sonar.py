@@ -19,7 +19,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     fields = F.split(text, ",")
     values = F.transform(F.slice(fields, 1, N_FEATURES), lambda v: F.trim(v).try_cast("double"))
-    label = F.upper(F.trim(F.element_at(fields, N_FEATURES + 1)))
+    label = F.upper(F.trim(F.try_element_at(fields, F.lit(N_FEATURES + 1))))
     parsed = lines.select("line_id", "line", fields.alias("_f"), values.alias("features"), label.alias("label"))
     bad_value = F.exists("features", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
     reason = (F.when(F.size("_f") != N_FEATURES + 1, F.lit("expected 61 fields"))
