@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sensilab.functions import hash_key16, item_device, lenient_double, parse_utc_time
 from sensilab.operators.ordering import exact_size_cut, fill_gaps, last_rows
 from sensilab.operators.stats import classification_report, describe
-from sensilab.session import table
+from sensilab.session import materialize, table
 
 # The numeric metrics a building item can report, matched case-sensitively inside item names.
 NUMERIC_METRICS = ["temperature", "humidity", "carbonDioxide", "illuminance", "pressure"]
@@ -46,7 +46,8 @@ def building_widen_fill(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def building_describe(spark: SparkSession, table_dir: str, approx: bool = False) -> DataFrame:
     """count, mean, sample deviation, exact quartiles and extremes of each filled metric."""
-    return describe(building_widen_fill(spark, table_dir), NUMERIC_METRICS, approx=approx)
+    filled = building_widen_fill(spark, table_dir)
+    return describe(filled if approx else materialize(filled), NUMERIC_METRICS, approx=approx)
 
 
 def building_describe_approx(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def holdout_rows(log: DataFrame, test_fraction: float = 0.2, seed: int = 42) ->
     for m in NUMERIC_METRICS:
         complete = complete.where(F.col(m).isNotNull())
     keyed = complete.withColumn("_h", hash_key16(seed, F.col("time"), F.col("itemname"), F.coalesce(F.col("value"), F.lit(""))))
-    cut = exact_size_cut(keyed, "_h", test_fraction)
+    cut = exact_size_cut(materialize(keyed), "_h", test_fraction)
     return cut.withColumn("label", F.when(F.col(OCCUPANCY) == "occupied", 1).otherwise(0).cast("int"))
 
 

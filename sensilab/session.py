@@ -77,3 +77,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where an expensive intermediate (a gap fill, a parsed message table) feeds several
+    branches of a plan: each branch then reads the files instead of recomputing the lineage, and
+    a lost executor costs a re-read rather than a recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
