@@ -14,3 +14,10 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python steps of a job travel with the code they need, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

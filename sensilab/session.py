@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local[") or sc.master == "local":
+        # Driver and executors are one process here, so a folder of this machine is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensilab-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
@@ -48,37 +53,6 @@ def table(spark: SparkSession, table_dir: str, name: str):
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``sensilab`` importable in Python workers (the ``--py-files`` of a submitted job).
-
-    Jobs with Arrow-batched Python steps pickle functions by reference, so executors need the
-    package. Called once per SparkContext; the archive is written below the shared folder.
-    """
-    import importlib.util
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    package_dir = os.path.dirname(importlib.util.find_spec("sensilab").origin)
-    target_dir = run_folder(spark, "python")
-    local = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "sensilab.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
-
-
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 

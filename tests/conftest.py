@@ -22,8 +22,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensilab-tests-"))
-    from sensilab.session import ship_package
-    ship_package(session)
     yield session
 
 
