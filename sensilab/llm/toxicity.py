@@ -142,10 +142,13 @@ def learn_stems(labelled: DataFrame, precision: float = 0.95) -> dict[str, float
     often = dict(count(toxic, None).where(F.col("n") >= max(3, n_toxic / 200)).toPandas().to_numpy().tolist())
     rest = dict(count(clean, set(often)).toPandas().to_numpy().tolist()) if often else {}
     lift = {s: (n + 0.5) / (n_toxic + 1) * (n_clean + 1) / (rest.get(s, 0) + 0.5) for s, n in often.items()}
+    extended: dict[str, int] = {}  # how often the most frequent stem occurs that is one letter longer
+    for stem, n in often.items():
+        extended[stem[:-1]] = max(n, extended.get(stem[:-1], 0))
     stems: dict[str, float] = {}
     for stem in sorted(often, key=len):
-        longer = any(often.get(stem + c, 0) >= 0.9 * often[stem] for c in {s[len(stem)] for s in often if len(s) == len(stem) + 1 and s.startswith(stem)})
-        if often[stem] >= precision * (often[stem] + rest.get(stem, 0)) and not longer and not any(stem[:n] in stems for n in STEM_LENGTHS):
+        precise = often[stem] >= precision * (often[stem] + rest.get(stem, 0))
+        if precise and extended.get(stem, 0) < 0.9 * often[stem] and not any(stem[:n] in stems for n in STEM_LENGTHS):
             stems[stem] = min(1.0, math.log(1 + lift[stem]) / 6)
     return stems
 
