@@ -28,12 +28,16 @@ def hash_key16(seed, *parts) -> Column:
     return F.substring(F.md5(text), 1, 16)
 
 
+def trimmed(col) -> Column:
+    """Text without white space around it, tabs and line ends included."""
+    return F.regexp_replace(col if isinstance(col, Column) else F.col(col), r"^\s+|\s+$", "")
+
+
 def lenient_double(col) -> Column:
-    """Text to double: surrounding white space ignored, exponents allowed; empty, NaN,
-    non-numeric or null text gives null."""
-    c = col if isinstance(col, Column) else F.col(col)
-    v = F.trim(c.cast("string")).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    """Decimal text to double: surrounding white space ignored, exponents allowed. Anything else gives null, also
+    what a cast would take, such as '7d', 'NaN' or 'Infinity'."""
+    text = trimmed((col if isinstance(col, Column) else F.col(col)).cast("string"))
+    return F.when(text.rlike(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def item_device(col) -> Column:

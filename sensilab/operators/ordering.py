@@ -53,12 +53,21 @@ def _sort_keys(order: Sequence) -> list[Column]:
     return keys
 
 
-def _search_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of ``bounds[lo:hi]`` that are <= key, plus ``lo``, as a balanced CASE tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _search_tree(key, bounds, lo, mid)).otherwise(_search_tree(key, bounds, mid + 1, hi))
+def _bucket_of(key: Column, bounds: list[Column]) -> Column:
+    """Number of ``bounds`` that are <= key, by binary search in one literal array."""
+    if not bounds:
+        return F.lit(0)
+    listed = F.array(*bounds)
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.shiftright(span["low"] + span["high"], 1)
+        left = key < F.get(listed, middle)
+        return (F.when(span["low"] >= span["high"], span)
+                .when(left, F.struct(span["low"].alias("low"), middle.alias("high")))
+                .otherwise(F.struct((middle + 1).alias("low"), span["high"].alias("high"))))
+
+    start = F.struct(F.lit(0).alias("low"), F.lit(len(bounds)).alias("high"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(bounds).bit_length())), start, halve, lambda s: s["low"])
 
 
 def ordered_buckets(df: DataFrame, order: Sequence, by: Sequence[str] = (), buckets: int | None = None,
@@ -81,7 +90,7 @@ def ordered_buckets(df: DataFrame, order: Sequence, by: Sequence[str] = (), buck
     raw = [picked[min(int(step * i), len(picked) - 1)]["_key"] for i in range(1, n)] if picked else []
     ktype = keyed.schema["_key"].dataType
     bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, ktype.fields)]) for row in raw]
-    return keyed.withColumn(_BUCKET, _search_tree(F.col("_key"), bounds, 0, len(bounds))).drop("_key")
+    return keyed.withColumn(_BUCKET, _bucket_of(F.col("_key"), bounds)).drop("_key")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,24 +157,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     """Exact quantiles with linear interpolation at position (n - 1) * p of the sorted non-null
     values, one row per ``by`` group with columns ``names`` (default q0, q1, ...) and ``n``.
 
-    Values are ranked with :func:`row_index`, so no group's values are ever held in one task;
-    only the two ranks around each position are read back.
+    Each distinct value is counted first, so a value that fills half the table is one row. The counts are
+    added up in order of the values, bucket by bucket, which gives the positions that a value takes.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
     present = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = row_index(present, ["_v"], by, name="_i")
+    ranged = ordered_buckets(present.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")), ["_v"], by)
+    upto = Window.partitionBy(*by, _BUCKET).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*by, _BUCKET).agg(F.sum("_c").alias("_size")).select(
+        *by, _BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = _null_safe_join(ranged.withColumn("_end", F.sum("_c").over(upto)), offsets, by + [_BUCKET]).withColumn(
+        "_end", F.col("_end") + F.col("_offset"))
     counts = present.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    wanted = []
-    for p in probs:
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        wanted += [F.floor(pos), F.ceil(pos)]
-    hits = _null_safe_join(ranked, counts, by).where(F.array_contains(F.array(*wanted), F.col("_i")))
+    takes = lambda i: (F.col("_end") - F.col("_c") <= i) & (i < F.col("_end"))
+    wanted = F.array(*[f((F.col("n") - 1) * F.lit(float(p))) for p in probs for f in (F.floor, F.ceil)])
+    hits = _null_safe_join(ranked, counts, by).where(F.exists(wanted, takes))
     aggs = []
     for p, name in zip(probs, names):
         pos = (F.col("n") - 1) * F.lit(float(p))
-        lo = F.max(F.when(F.col("_i") == F.floor(pos), F.col("_v")))
-        hi = F.max(F.when(F.col("_i") == F.ceil(pos), F.col("_v")))
+        lo = F.max(F.when(takes(F.floor(pos)), F.col("_v")))
+        hi = F.max(F.when(takes(F.ceil(pos)), F.col("_v")))
         aggs.append((lo, hi, name, p))
     grouped = hits.groupBy(*by, "n").agg(*[a[0].alias(f"_lo_{a[2]}") for a in aggs], *[a[1].alias(f"_hi_{a[2]}") for a in aggs])
     cols = []

@@ -169,3 +169,15 @@ SELECT source, line, class,
             THEN 'test' ELSE 'train' END AS split
 FROM activity_readings
 """
+
+
+def activity_equal_axes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Readings whose x and y are equal, a sign of coupled axes. Nulls never match; repeated readings count once."""
+    readings = table(spark, table_dir, "activity_readings").where(F.col("x") == F.col("y"))
+    return readings.select("source", "line", "class", "x", "y", "z").dropDuplicates(["source", "line"])
+
+
+# Reference SQL (DuckDB dialect) over a view named activity_readings.
+ACTIVITY_EQUAL_AXES_SQL = """
+SELECT DISTINCT ON (source, line) source, line, class, x, y, z FROM activity_readings WHERE x = y
+"""

@@ -4,11 +4,13 @@ alike; the streaming jobs in :mod:`sensilab.streaming` apply them per micro-batc
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sensilab.functions import lenient_double, number_text
+from sensilab.functions import lenient_double, number_text, utc_day
 from sensilab.operators.ordering import first_rows
 from sensilab.session import table
 
@@ -122,3 +124,43 @@ m AS (
 SELECT m.event_id, m.device_id, m.ts, X, Y, Z, alpha, beta, gamma, SENSORID, r.class AS CLASS
 FROM m LEFT JOIN recordings r USING (recording_id)
 """
+
+
+DEVICE_TABLES = ["device_events", "machine_captures", "machines", "recordings", "vibration_points"]
+
+
+def device_inventory(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every device id with the names of the tables that know it, to find unregistered and silent devices."""
+    known = [table(spark, table_dir, name).select("device_id", F.lit(name).alias("name")).distinct() for name in DEVICE_TABLES]
+    ids = reduce(DataFrame.union, known)
+    return ids.groupBy("device_id").agg(F.array_sort(F.collect_set("name")).alias("seen_in"))
+
+
+def device_feed_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quality of the message feed by day of arrival and kind of message: redeliveries, unreadable payloads, missing
+    times and delays. All measures but ``deliveries`` count a message once."""
+    group = ["day", "device_type", "event_type"]
+    events = table(spark, table_dir, "device_events").withColumn("day", utc_day("received"))
+    root = F.try_parse_json("payload")
+    readable = F.coalesce(F.schema_of_variant(F.try_variant_get(root, "$.d", "variant")).startswith("OBJECT"), F.lit(False))
+    delay = (F.unix_micros("received") - F.unix_micros("ts")) / 1e6
+    once = events.groupBy(*group, "event_id").agg(
+        F.count("*").alias("times"), F.first("payload").alias("payload"), F.first("ts").alias("ts"), F.first("received").alias("received"))
+    return once.groupBy(*group).agg(
+        F.sum("times").alias("deliveries"), F.count("*").alias("messages"), F.count_if(~readable).alias("unreadable"),
+        F.count_if(F.col("ts").isNull()).alias("no_time"), F.count_if(F.col("ts") > F.col("received")).alias("ahead"),
+        F.max(delay).alias("max_delay"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+DEVICE_INVENTORY_SQL = "SELECT device_id, list_sort(list(DISTINCT name)) AS seen_in FROM (" + " UNION ALL ".join(
+    f"SELECT device_id, '{name}' AS name FROM {name}" for name in DEVICE_TABLES) + ") GROUP BY 1"
+DEVICE_FEED_AUDIT_SQL = """
+WITH once AS (SELECT CAST(received AS DATE) AS day, device_type, event_type, event_id, count(*) AS times, any_value(payload) AS payload,
+  any_value(ts) AS ts, any_value(received) AS received FROM device_events GROUP BY 1, 2, 3, 4)
+SELECT day, device_type, event_type, CAST(sum(times) AS BIGINT) AS deliveries, count(*) AS messages,
+  count(*) FILTER (WHERE CASE WHEN json_valid(payload) THEN coalesce(json_type(payload, '$.d'), '') <> 'OBJECT' ELSE true END) AS unreadable,
+  count(*) FILTER (WHERE ts IS NULL) AS no_time, count(*) FILTER (WHERE ts > received) AS ahead,
+  max((epoch_us(received) - epoch_us(ts)) / 1e6) AS max_delay
+FROM once GROUP BY 1, 2, 3
+"""

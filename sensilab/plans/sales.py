@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensilab.functions.columns import trimmed
 from sensilab.operators.ordering import first_rows, row_index
 from sensilab.session import table
 
@@ -22,7 +23,7 @@ def distinct_orders(spark: SparkSession, table_dir: str) -> DataFrame:
 def month_name(col) -> F.Column:
     """Trimmed month text in the form 'September' when it names a month (any case), else the
     trimmed text unchanged."""
-    t = F.trim(col)
+    t = trimmed(col)
     cap = F.initcap(F.lower(t))
     return F.when(cap.isin(*MONTHS), cap).otherwise(t)
 
@@ -36,7 +37,7 @@ def ranked_totals(totals: DataFrame, key: str, amount: str = "AMOUNT") -> DataFr
 def rep_sales_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Number and total of sales per representative, largest total first."""
     orders = distinct_orders(spark, table_dir)
-    totals = orders.groupBy(F.trim("rep").alias("REP")).agg(F.count("amount").alias("COUNT"), F.sum("amount").alias("AMOUNT"))
+    totals = orders.groupBy(trimmed("rep").alias("REP")).agg(F.count("amount").alias("COUNT"), F.sum("amount").alias("AMOUNT"))
     return ranked_totals(totals, "REP").select("REP", "COUNT", "AMOUNT", "rank")
 
 
@@ -50,7 +51,7 @@ def month_sales_report(spark: SparkSession, table_dir: str) -> DataFrame:
 def rep_month_filter(spark: SparkSession, table_dir: str, rep: str = "Priya", month: str = "September") -> DataFrame:
     """One representative's sales in one month, with the number of such sales on every row."""
     orders = distinct_orders(spark, table_dir)
-    kept = orders.where((F.trim("rep") == F.lit(rep)) & (F.lower(F.trim("month")) == F.lit(month.lower())))
+    kept = orders.where((trimmed("rep") == F.lit(rep)) & (F.lower(trimmed("month")) == F.lit(month.lower())))
     total = kept.agg(F.count(F.lit(1)).alias("n_total"))
     return kept.crossJoin(F.broadcast(total)).select("_id", "rep", "month", "amount", "n_total")
 
@@ -62,30 +63,30 @@ def top_reps(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over a view named rep_orders.
-REP_SALES_REPORT_SQL = """
+REP_SALES_REPORT_SQL = r"""
 WITH o AS (SELECT DISTINCT ON (_id) * FROM rep_orders),
-t AS (SELECT trim(rep) AS REP, count(amount) AS COUNT, sum(amount) AS AMOUNT FROM o GROUP BY 1)
+t AS (SELECT regexp_replace(rep, '^\s+|\s+$', '', 'g') AS REP, count(amount) AS COUNT, sum(amount) AS AMOUNT FROM o GROUP BY 1)
 SELECT REP, COUNT, AMOUNT, CAST(row_number() OVER (ORDER BY AMOUNT DESC NULLS LAST, REP ASC NULLS LAST) AS INTEGER) AS rank FROM t
 """
 
-MONTH_SALES_REPORT_SQL = """
+MONTH_SALES_REPORT_SQL = r"""
 WITH o AS (SELECT DISTINCT ON (_id) * FROM rep_orders),
-m AS (SELECT CASE WHEN lower(trim(month)) IN ('january', 'february', 'march', 'april', 'may', 'june', 'july', 'august',
+m AS (SELECT CASE WHEN lower(regexp_replace(month, '^\s+|\s+$', '', 'g')) IN ('january', 'february', 'march', 'april', 'may', 'june', 'july', 'august',
                    'september', 'october', 'november', 'december')
-                  THEN upper(substr(lower(trim(month)), 1, 1)) || substr(lower(trim(month)), 2) ELSE trim(month) END AS MONTH,
+                  THEN upper(substr(lower(regexp_replace(month, '^\s+|\s+$', '', 'g')), 1, 1)) || substr(lower(regexp_replace(month, '^\s+|\s+$', '', 'g')), 2) ELSE regexp_replace(month, '^\s+|\s+$', '', 'g') END AS MONTH,
              amount FROM o),
 t AS (SELECT MONTH, sum(amount) AS AMOUNT FROM m GROUP BY 1)
 SELECT MONTH, AMOUNT, CAST(row_number() OVER (ORDER BY AMOUNT DESC NULLS LAST, MONTH ASC NULLS LAST) AS INTEGER) AS rank FROM t
 """
 
-REP_MONTH_FILTER_SQL = """
-WITH k AS (SELECT DISTINCT ON (_id) * FROM rep_orders WHERE trim(rep) = 'Priya' AND lower(trim(month)) = 'september')
+REP_MONTH_FILTER_SQL = r"""
+WITH k AS (SELECT DISTINCT ON (_id) * FROM rep_orders WHERE regexp_replace(rep, '^\s+|\s+$', '', 'g') = 'Priya' AND lower(regexp_replace(month, '^\s+|\s+$', '', 'g')) = 'september')
 SELECT _id, rep, month, amount, (SELECT count(*) FROM k) AS n_total FROM k
 """
 
-TOP_REPS_SQL = """
+TOP_REPS_SQL = r"""
 WITH o AS (SELECT DISTINCT ON (_id) * FROM rep_orders),
-t AS (SELECT trim(rep) AS REP, sum(amount) AS AMOUNT FROM o GROUP BY 1)
+t AS (SELECT regexp_replace(rep, '^\s+|\s+$', '', 'g') AS REP, sum(amount) AS AMOUNT FROM o GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY AMOUNT DESC, REP) AS INTEGER) AS pos, REP, AMOUNT FROM t
 WHERE REP IS NOT NULL AND AMOUNT IS NOT NULL ORDER BY pos LIMIT 5
 """

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensilab.session import table
+from sensilab.functions.columns import lenient_double
+from sensilab.session import run_folder, table
 
 N_FEATURES = 60
 # Sonar labels in sorted order; a label's index is its position here.
@@ -18,10 +19,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     a label other than M or R in any case)."""
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     fields = F.split(text, ",")
-    values = F.transform(F.slice(fields, 1, N_FEATURES), lambda v: F.trim(v).try_cast("double"))
+    values = F.transform(F.slice(fields, 1, N_FEATURES), lenient_double)
     label = F.upper(F.trim(F.try_element_at(fields, F.lit(N_FEATURES + 1))))
     parsed = lines.select("line_id", "line", fields.alias("_f"), values.alias("features"), label.alias("label"))
-    bad_value = F.exists("features", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
+    bad_value = F.exists("features", lambda v: v.isNull() | (F.abs(v) == F.lit(float("inf"))))
     reason = (F.when(F.size("_f") != N_FEATURES + 1, F.lit("expected 61 fields"))
                .when(bad_value, F.lit("a feature is not a finite number"))
                .when(~F.col("label").isin(*LABELS), F.lit("label is not M or R")))
@@ -36,9 +37,8 @@ def sonar_rows(lines: DataFrame) -> DataFrame:
 
 
 def sonar_parse(spark: SparkSession, table_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Parsed sonar lines; invalid lines (with the reason) go to ``quarantine`` when given."""
+    """Parsed sonar lines; invalid lines go to ``quarantine`` with the reason, by default a folder of this run."""
     lines = table(spark, table_dir, "sonar_lines")
-    if quarantine:
-        parse_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
-            "errorifexists").parquet(quarantine)
+    parse_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
+        "errorifexists").parquet(quarantine or f"{run_folder(spark, 'sonar_parse')}/quarantine")
     return sonar_rows(lines)

@@ -9,10 +9,9 @@ from sensilab.functions import utc_day
 from sensilab.plans.devices import (ANY, DEVICE_EVENT_SCHEMA, MOTION_COLUMNS, label_motion, parse_motion, subscribe,
                                     thermostat_alerts_of)
 from sensilab.session import run_folder, table
+from sensilab.streaming.sinks import ddl, insert_new, stored_rows
 from sensilab.streaming.sources import run_to_end, table_stream
 
-from sensilab.streaming.sinks import insert_new
-
 
 def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream phone accel messages into the flat, labelled motion store.
@@ -20,8 +19,8 @@ def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = N
     Each micro-batch is parsed once and fanned out to the store, a JSON debug tap and a
     quarantine for unparseable payloads. The store only receives event ids it does not hold yet
     (checked within the arrival days the batch touches), and the tap and quarantine are written
-    under folders keyed by batch id, so a replayed batch after a failure duplicates nothing; the
-    checkpoint holds the source offsets.
+    under folders keyed by batch id, so a replayed batch after a failure duplicates nothing (an event
+    sent again in a later batch shows up there again); the checkpoint holds the source offsets.
     """
     out = out or run_folder(spark, "phone_motion_ingest")
     recordings = table(spark, table_dir, "recordings")
@@ -32,8 +31,9 @@ def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = N
         parsed = parse_motion(batch).withColumn("day", utc_day("received")).persist()
         try:
             good = label_motion(parsed.where(F.col("_valid")), recordings).select(*MOTION_COLUMNS, "day")
-            stored = insert_new(good, f"{out}/store", "event_id", "day")
-            stored.drop("day").write.mode("overwrite").json(f"{out}/debug/batch={batch_id}")
+            # The tap depends on the batch alone, so a batch that is repeated after a stop writes it whole again.
+            good.drop("day").dropDuplicates(["event_id"]).write.mode("overwrite").json(f"{out}/debug/batch={batch_id}")
+            insert_new(good, f"{out}/store", "event_id", "day")
             bad = parsed.where(~F.col("_valid")).select(
                 "event_id", "device_id", "ts", "received", "payload", F.lit("payload is not an object with an object d").alias("reason"))
             bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
@@ -43,7 +43,8 @@ def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = N
     query = (phone.writeStream.foreachBatch(fan_out).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{out}/store").select(*MOTION_COLUMNS)
+    like = label_motion(parse_motion(spark.createDataFrame([], DEVICE_EVENT_SCHEMA)), recordings).select(*MOTION_COLUMNS)
+    return stored_rows(spark, f"{out}/store", ddl(like))
 
 
 def thermostat_alerts(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
@@ -60,7 +61,7 @@ def thermostat_alerts(spark: SparkSession, table_dir: str, out: str | None = Non
     query = (status.writeStream.foreachBatch(append).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{out}/alerts").drop("day")
+    return stored_rows(spark, f"{out}/alerts", ddl(thermostat_alerts_of(spark.createDataFrame([], DEVICE_EVENT_SCHEMA))))
 
 
 def device_event_archive(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
@@ -73,6 +74,6 @@ def device_event_archive(spark: SparkSession, table_dir: str, out: str | None =
     query = (events.writeStream.foreachBatch(append).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    back = spark.read.parquet(f"{out}/archive")
+    back = stored_rows(spark, f"{out}/archive", f"{DEVICE_EVENT_SCHEMA}, day date")
     return back.select("event_id", "device_type", "device_id", "event_type", "format", "ts", "received",
                        "recording_id", "payload", "day")

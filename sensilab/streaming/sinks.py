@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def ddl(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema text."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
+def stored_rows(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The rows of a Parquet folder, none if nothing has been written to it yet."""
+    path, nothing = spark._jvm.org.apache.hadoop.fs.Path(store), spark.createDataFrame([], schema)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.schema(schema).parquet(store).select(*nothing.columns)
+    return nothing
 
 
 def insert_new(batch: DataFrame, store: str, key: str, partition: str) -> DataFrame:
@@ -19,11 +31,8 @@ def insert_new(batch: DataFrame, store: str, key: str, partition: str) -> DataFr
     fresh = batch.dropDuplicates([key]).persist()
     try:
         parts = [r[0] for r in fresh.select(partition).distinct().collect()]
-        try:
-            existing = spark.read.parquet(store).where(F.col(partition).isin(parts)).select(key)
-            new = fresh.join(existing, key, "left_anti")
-        except AnalysisException:  # the store does not exist yet
-            new = fresh
+        existing = stored_rows(spark, store, ddl(batch)).where(F.col(partition).isin(parts)).select(key)
+        new = fresh.join(existing, key, "left_anti")
         new.write.mode("append").partitionBy(partition).parquet(store)
         return new
     finally:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def table_stream(spark: SparkSession, table_dir: str, name: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``table_dir`` with a declared schema.
 
-    The table is the file ``<name>.parquet`` plus any files ``<name>-<part>.parquet`` dropped into
-    the folder later; new files are picked up as they arrive. ``max_files_per_trigger`` bounds the
+    The table is ``<name>.parquet``, a file or a folder of part files, plus any ``<name>-<part>.parquet``
+    dropped beside it later; new files are picked up as they arrive. ``max_files_per_trigger`` bounds the
     intake of one micro-batch (excess files wait for later triggers, none are dropped).
     """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-            .parquet(table_dir))
+            .parquet(f"{table_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"))
 
 
 def run_to_end(query) -> None:

@@ -72,3 +72,15 @@ def test_exact_size_cut_with_ties(spark):
     test = got[got["split"] == "test"]
     assert len(test) == 100 and len(got) == 500
     assert test["h"].max() <= got[got["split"] == "train"]["h"].min()
+
+
+def test_row_index_with_a_thousand_buckets(spark):
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("x"))
+    got = sorted((r["x"], r["i"]) for r in row_index(df, ["x"], name="i", buckets=1000).collect())
+    assert got == [(i, i) for i in range(5000)]
+
+
+def test_exact_quantiles_of_few_distinct_values(spark):
+    vals = [float(i * i % 10) for i in range(1001)]
+    got = exact_quantiles(spark.createDataFrame([(v,) for v in vals], "v double"), "v", [0.1, 0.25, 0.5, 0.99]).first()
+    assert np.allclose([got[f"q{i}"] for i in range(4)], np.quantile(vals, [0.1, 0.25, 0.5, 0.99]))

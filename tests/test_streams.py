@@ -122,3 +122,36 @@ def test_window_emitter_across_batches():
     assert state.get[1] == [9] and (state.get[5], state.get[6]) == ([0], [7])
     resent = list(emit(("m",), iter([pd.DataFrame({"seq": [3, 10, 11], "x": [3.0, 10, 11], "y": 0.0, "z": 0.0})]), state))
     assert resent == [] and state.get[1] == [9, 10, 11]
+
+
+def test_streams_read_folders_and_empty_tables(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="sensilab-folders-")
+    shutil.copy(f"{sf001}/recordings.parquet", f"{folder}/recordings.parquet")
+    events = spark.read.parquet(f"{sf001}/device_events.parquet")
+    events.repartition(2).write.parquet(f"{folder}/device_events.parquet")
+    alerts = device_streams.thermostat_alerts(spark, folder)
+    assert alerts.count() == device_streams.thermostat_alerts(spark, sf001).count() > 0
+    empty = tempfile.mkdtemp(prefix="sensilab-empty-")
+    shutil.copy(f"{sf001}/recordings.parquet", f"{empty}/recordings.parquet")
+    events.limit(0).write.parquet(f"{empty}/device_events.parquet")
+    for job in (device_streams.thermostat_alerts, device_streams.phone_motion_ingest, device_streams.device_event_archive):
+        got = job(spark, empty)
+        assert got.count() == 0 and got.columns == job(spark, sf001).columns
+
+
+def test_motion_ingest_keeps_the_tap_whole_after_a_crash(spark, sf001, monkeypatch):
+    out = run_folder(spark, "test_crash")
+    insert = device_streams.insert_new
+
+    def insert_then_stop(*args):
+        insert(*args)
+        raise RuntimeError("stopped after the store was written")
+
+    monkeypatch.setattr(device_streams, "insert_new", insert_then_stop)
+    try:
+        device_streams.phone_motion_ingest(spark, sf001, out)
+    except Exception:
+        pass
+    monkeypatch.setattr(device_streams, "insert_new", insert)
+    again = device_streams.phone_motion_ingest(spark, sf001, out)
+    assert again.count() == spark.read.json(f"{out}/debug").count() == devices.motion_table(spark, sf001).count()
