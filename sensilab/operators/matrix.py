@@ -66,11 +66,33 @@ def weighted_sum(u: DataFrame, s: DataFrame, w: DataFrame) -> DataFrame:
 
     With H = W * (U %*% S), the sum of all cells of t(U) %*% H is sum_k rowsum(U)[k] *
     rowsum(H)[k], so the large product t(U) %*% H is never formed."""
-    h = elementwise(w, multiply(u, s))
-    joined = row_sums(u).withColumnRenamed("s", "su").join(row_sums(h).withColumnRenamed("s", "sh"), "i")
+    return weighted_total(row_sums(u), elementwise(w, multiply(u, s)))
+
+
+def weighted_total(sums: DataFrame, h: DataFrame) -> DataFrame:
+    """Sum of all cells of t(U) %*% H as one row ``total``, from the row sums ``(i, s)`` of U."""
+    joined = sums.withColumnRenamed("s", "su").join(row_sums(h).withColumnRenamed("s", "sh"), "i")
     return joined.agg(F.sum(F.col("su") * F.col("sh")).alias("total"))
 
 
+def gram(rows: DataFrame, column: str) -> DataFrame:
+    """Cells of t(X) %*% X, where the arrays in ``column``, all of one length, are the rows of X.
+
+    Each task multiplies its batches with NumPy and emits one partial matrix; these are added cell by cell."""
+
+    def partial(batches):
+        total = 0.0
+        for batch in batches:
+            if len(batch):
+                x = np.vstack(batch[column].to_numpy()).astype(float)
+                total = total + x.T @ x
+        if np.ndim(total):
+            i, j = np.indices(total.shape)
+            yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "v": total.ravel()})
+
+    return rows.select(column).mapInPandas(partial, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
 def to_tiles(a: DataFrame, tile: int) -> DataFrame:
     """Square tiles ``(bi, bj, cells)`` of a cell table, each holding at most tile x tile cells."""
     return a.groupBy((F.col("i") / tile).cast("long").alias("bi"), (F.col("j") / tile).cast("long").alias("bj")).agg(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
+_BUCKET, _PLACE = "_bucket", "_place"
 
 
 def _col(c) -> Column:
@@ -104,21 +104,40 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
-def row_index(df: DataFrame, order: Sequence, by: Sequence[str] = (), name: str = "idx",
-              buckets: int | None = None) -> DataFrame:
-    """Consecutive 0-based row number per ``by`` group in ``order`` (ties broken arbitrarily).
+def _placed(df: DataFrame, order: Sequence, by: Sequence[str], buckets: int | None) -> DataFrame:
+    """Rows with their ordered bucket in ``_place``, a struct of the ``by`` columns and the bucket number.
 
-    Equivalent to ``row_number() - 1`` over ``Window.partitionBy(by).orderBy(order)`` without
-    funnelling a group (or, with no ``by``, the whole table) through one task.
-    """
+    Structs are equal where their fields are, nulls included. So windows and joins share one partitioning by
+    ``_place``, and the rows are shuffled once."""
+    return ordered_buckets(df, order, by, buckets).withColumn(_PLACE, F.struct(*by, _BUCKET)).drop(_BUCKET)
+
+
+def _group(by: Sequence[str]) -> list[Column]:
+    return [F.col(_PLACE)[k] for k in by]
+
+
+def count_before(df: DataFrame, order: Sequence, by: Sequence[str] = (), flag: Column | None = None, name: str = "before",
+                 buckets: int | None = None) -> DataFrame:
+    """Number of earlier rows of the ``by`` group in ``order`` for which ``flag`` holds, or of all earlier rows.
+
+    Works without funnelling a group (or, with no ``by``, the whole table) through one task."""
     by = list(by)
-    ranged = ordered_buckets(df, order, by, buckets)
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*_sort_keys(order))) - 1)
-    sizes = ranged.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_size"))
-    prefix = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, _BUCKET, F.coalesce(F.sum("_size").over(prefix), F.lit(0)).alias("_offset"))
-    joined = _null_safe_join(local, offsets, by + [_BUCKET])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(_BUCKET, "_local", "_offset")
+    one = F.lit(1) if flag is None else F.when(flag, 1).otherwise(0)
+    ranged = _placed(df.withColumn("_one", one), order, by, buckets)
+    upto = Window.partitionBy(_PLACE).orderBy(*_sort_keys(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum("_one").over(upto) - F.col("_one"))
+    sizes = ranged.groupBy(_PLACE).agg(F.sum("_one").alias("_size"))
+    before = Window.partitionBy(*_group(by)).orderBy(F.col(_PLACE)[_BUCKET]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PLACE, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, _PLACE, "left")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(_PLACE, "_one", "_local", "_offset")
+
+
+def row_index(df: DataFrame, order: Sequence, by: Sequence[str] = (), name: str = "idx",
+              buckets: int | None = None) -> DataFrame:
+    """Consecutive 0-based row number per ``by`` group in ``order`` (ties broken arbitrarily), as
+    ``row_number() - 1`` over ``Window.partitionBy(by).orderBy(order)`` gives it."""
+    return count_before(df, order, by, name=name, buckets=buckets)
 
 
 def fill_gaps(df: DataFrame, cols: Sequence[str], order: Sequence, by: Sequence[str] = (),
@@ -131,25 +150,22 @@ def fill_gaps(df: DataFrame, cols: Sequence[str], order: Sequence, by: Sequence[
     nulls first) or ``(column, nulls_last)`` pairs.
     """
     by, cols = list(by), list(cols)
-    keys = _sort_keys(order)
-    ranged = ordered_buckets(df, order, by, buckets)
+    ranged = _placed(df, order, by, buckets)
     ostruct = _key_struct(order)
-    upto = Window.partitionBy(*by, _BUCKET).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select(*ranged.columns, *[F.last(c, ignorenulls=True).over(upto).alias(f"_ff_{c}") for c in cols])
-    tails = ranged.groupBy(*by, _BUCKET).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ostruct)).alias(f"_tail_{c}") for c in cols])
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*by, _BUCKET, *[F.last(f"_tail_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
-    out = _null_safe_join(local, carry, by + [_BUCKET])
-    filled = {c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_carry_{c}")) for c in cols}
-    if backward:
-        firsts = df.groupBy(*by).agg(
-            *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), ostruct)).alias(f"_first_{c}") for c in cols])
-        out = _null_safe_join(out, firsts, by)
-        filled = {c: F.coalesce(v, F.col(f"_first_{c}")) for c, v in filled.items()}
-    out = out.withColumns(filled)
-    drop = [_BUCKET] + [f"_{p}_{c}" for c in cols for p in ("ff", "carry", "first")]
-    return out.drop(*[d for d in drop if d in out.columns])
+    upto = Window.partitionBy(_PLACE).orderBy(*_sort_keys(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_ff_{c}") for c in cols])
+    present = {c: F.when(F.col(c).isNotNull(), ostruct) for c in cols}
+    ends = ranged.groupBy(_PLACE).agg(*[F.max_by(c, present[c]).alias(f"_tail_{c}") for c in cols],
+                                      *[F.min_by(c, present[c]).alias(f"_head_{c}") for c in cols if backward])
+    buckets_in_order = Window.partitionBy(*_group(by)).orderBy(F.col(_PLACE)[_BUCKET])
+    before = buckets_in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = buckets_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = ends.select(_PLACE, *[F.last(f"_tail_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols],
+                        *[F.first(f"_head_{c}", ignorenulls=True).over(whole).alias(f"_first_{c}") for c in cols if backward])
+    sources = ("ff", "carry", "first") if backward else ("ff", "carry")
+    out = local.join(carry, _PLACE, "left").withColumns(
+        {c: F.coalesce(*[F.col(f"_{source}_{c}") for source in sources]) for c in cols})
+    return out.drop(_PLACE, *[f"_{source}_{c}" for c in cols for source in sources])
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),

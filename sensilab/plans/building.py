@@ -72,6 +72,21 @@ def building_item_devices(spark: SparkSession, table_dir: str) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("m")))).alias("metrics"))
 
 
+def building_room_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly climate and occupancy of each room, from the readings as they are, before any gap is filled.
+
+    A room is the part of an item name between its first and its last '_'. Rows without a room or a time are left out;
+    a metric without values in an hour is null."""
+    wide = widen_metrics(table(spark, table_dir, "building_log"))
+    seconds = F.unix_seconds("ts")
+    placed = wide.where(F.col("ts").isNotNull() & F.col("itemname").rlike("(?s)_.*_")).select(
+        "*", F.regexp_extract("itemname", "(?s)^[^_]*_(.*)_", 1).alias("room"),
+        F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour"))
+    occupied = F.when(F.col(OCCUPANCY) == "occupied", 1.0).when(F.col(OCCUPANCY) == "free", 0.0)
+    return placed.groupBy("room", "hour").agg(
+        F.count("*").alias("n_rows"), *[F.avg(m).alias(m) for m in NUMERIC_METRICS], F.avg(occupied).alias("occupied_share"))
+
+
 def building_log_tail(spark: SparkSession, table_dir: str, n: int = 5) -> DataFrame:
     """The last ``n`` log rows in time order (unparseable times last), numbered 1..n."""
     log = table(spark, table_dir, "building_log").withColumn("_ts", parse_utc_time("time"))
@@ -145,6 +160,14 @@ SELECT metric, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v)
 FROM long GROUP BY metric
 """
 
+BUILDING_ROOM_HOURS_SQL = FILLED_BUILDING_SQL + """
+SELECT regexp_extract(itemname, '^[^_]*_(.*)_', 1) AS room, date_trunc('hour', ts) AS hour, count(*) AS n_rows,
+       avg(temperature) AS temperature, avg(humidity) AS humidity, avg(carbonDioxide) AS carbonDioxide,
+       avg(illuminance) AS illuminance, avg(pressure) AS pressure,
+       avg(CASE Occupancy WHEN 'occupied' THEN 1.0 WHEN 'free' THEN 0.0 END) AS occupied_share
+FROM wide WHERE ts IS NOT NULL AND regexp_matches(itemname, '_.*_') GROUP BY 1, 2
+"""
+
 OCCUPANCY_TIME_COUNTS_SQL = FILLED_BUILDING_SQL + """
 SELECT Occupancy, count(DISTINCT ts) AS n_times FROM filled WHERE Occupancy IS NOT NULL GROUP BY Occupancy
 """

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sensilab.functions import lenient_double, number_text, utc_day
-from sensilab.operators.ordering import first_rows
-from sensilab.session import table
+from sensilab.operators.ordering import count_before, first_rows, row_index
+from sensilab.session import materialize, table
 
 DEVICE_EVENT_SCHEMA = ("event_id bigint, device_type string, device_id string, event_type string, format string, "
                        "ts timestamp, received timestamp, recording_id bigint, payload string")
@@ -83,6 +83,23 @@ def thermostat_alerts_of(events: DataFrame, keep: list[str] | None = None) -> Da
                        F.when(critical, F.lit("critical")).otherwise(F.lit("safe")).alias("level"), message.alias("message"), *keep)
 
 
+def thermostat_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Unbroken runs of critical thermostat readings, one row each, numbered from 1 per device in time order.
+
+    A safe reading ends an incident, a pause doesn't. All critical readings of one incident have the same number of
+    safe readings before them, which tells incidents apart. Readings without a time are left out."""
+    status = subscribe(table(spark, table_dir, "device_events"), "thermostat", ANY, "status").dropDuplicates(["event_id"])
+    readings = materialize(thermostat_alerts_of(status.where(F.col("ts").isNotNull())))
+    safe = F.col("level") == "safe"
+    placed = count_before(readings, ["ts", "event_id"], by=["device_id"], flag=safe, name="safe_before").where(~safe)
+    runs = placed.groupBy("device_id", "safe_before").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("n_readings"), F.max("temp").alias("peak"))
+    totals = readings.groupBy("device_id").agg(F.count_if(safe).alias("all_safe"))
+    return row_index(materialize(runs), ["safe_before"], by=["device_id"], name="place").join(totals, "device_id").select(
+        "device_id", (F.col("place") + 1).cast("int").alias("incident"), "started", "ended", "n_readings", "peak",
+        (F.col("safe_before") == F.col("all_safe")).alias("ongoing"))
+
+
 def device_event_subscribe(spark: SparkSession, table_dir: str, device_type: str = "phone",
                            device_id: str = "ph-00c0ffee", event_type: str = ANY) -> DataFrame:
     """Messages of one address pattern, one row per event id."""
@@ -110,6 +127,17 @@ SELECT CAST(row_number() OVER (ORDER BY received, event_id) AS INTEGER) AS pos,
 FROM device_events ORDER BY received, event_id LIMIT 20
 """
 
+THERMOSTAT_INCIDENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, device_id, ts, try(json_extract(payload, '$.d')) AS d FROM device_events
+           WHERE device_type = 'thermostat' AND event_type = 'status' AND ts IS NOT NULL),
+r AS (SELECT event_id, device_id, ts, nullif(try_cast(trim(d ->> 'temp') AS DOUBLE), 'NaN'::DOUBLE) AS temp FROM e WHERE json_type(d) = 'OBJECT'),
+s AS (SELECT *, count(*) FILTER (WHERE temp <= 40) OVER (PARTITION BY device_id ORDER BY ts, event_id) AS safe,
+             count(*) FILTER (WHERE temp <= 40) OVER (PARTITION BY device_id) AS all_safe FROM r WHERE temp IS NOT NULL)
+SELECT device_id, CAST(row_number() OVER (PARTITION BY device_id ORDER BY safe) AS INTEGER) AS incident, min(ts) AS started,
+       max(ts) AS ended, count(*) AS n_readings, max(temp) AS peak, safe = all_safe AS ongoing
+FROM s WHERE temp > 40 GROUP BY device_id, safe, all_safe
+"""
+
 MOTION_ROWS_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) * FROM device_events WHERE device_type = 'phone' AND event_type = 'accel'),
 p AS (SELECT e.*, try(json_extract(payload, '$.d')) AS d FROM e),

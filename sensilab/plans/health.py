@@ -16,9 +16,10 @@ from sensilab.streaming.windows import VIBRATION_SCHEMA, stream_windows
 
 # 3000 scaled spectrum values in, 3000 and 50 ReLU units, one sigmoid output (1 = healthy);
 # plain SGD with learning rate 0.01 and gradient norm clipped at 1, 150 epochs of batches of 72.
+# Labelled windows are few and the network is large, so one worker trains it, on 20,000 examples (0.5 GB) at most.
 HEALTH_SPEC = NetworkSpec(inputs=WINDOW_SIZE, layers=[Layer(3000, "relu"), Layer(50, "relu"), Layer(1, "sigmoid")],
                           loss="binary_crossentropy", optimizer="sgd", learning_rate=0.01, clip_norm=1.0, batch_size=72,
-                          epochs=150, epochs_per_round=50, seed=3)
+                          epochs=150, epochs_per_round=50, seed=3, workers=1, most_rows=20_000)
 CONDITION_LABELS = {"healthy": 1.0, "broken": 0.0}
 
 

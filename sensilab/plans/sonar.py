@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensilab.functions.columns import lenient_double
+from sensilab.operators import matrix
 from sensilab.session import run_folder, table
 
 N_FEATURES = 60
@@ -42,3 +43,14 @@ def sonar_parse(spark: SparkSession, table_dir: str, quarantine: str | None = No
     parse_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
         "errorifexists").parquet(quarantine or f"{run_folder(spark, 'sonar_parse')}/quarantine")
     return sonar_rows(lines)
+
+
+def sonar_gram_weighted_sum(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The matrix expression sum(t(U) %*% (W * (U %*% t(U)))) over the valid sonar lines, with their number ``n``.
+
+    U has a row for each feature and a column for each line; W counts 0, 1, 2, ... row by row. Without lines both are 0."""
+    rows = sonar_rows(table(spark, table_dir, "sonar_lines")).select("features")
+    weighted = matrix.elementwise(matrix.generate(spark, N_FEATURES, N_FEATURES), matrix.gram(rows, "features"))
+    sums = rows.select(F.posexplode("features").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("s"))
+    return rows.agg(F.count("*").alias("n")).crossJoin(F.broadcast(matrix.weighted_total(sums, weighted))).select(
+        "n", F.coalesce("total", F.lit(0.0)).alias("total"))

@@ -11,9 +11,12 @@ from sensilab.streaming.sources import run_to_end, table_stream
 
 
 def revision_number(rev) -> F.Column:
-    """The integer before the first '-' of a revision tag, null when there is none."""
+    """The integer before the first '-' of a revision tag, null when there is none.
+
+    It may have any number of digits, so it is given as (length, digits), which sorts as the number does."""
     c = F.col(rev) if isinstance(rev, str) else rev
-    return F.when(c.rlike(r"^[0-9]+-"), F.regexp_extract(c, r"^([0-9]+)-", 1).try_cast("long"))
+    digits = F.regexp_extract(c, r"^0*([0-9]*)-", 1)
+    return F.when(c.rlike(r"^[0-9]+-"), F.struct(F.length(digits).alias("length"), digits.alias("digits")))
 
 
 def latest_revisions(changes: DataFrame) -> DataFrame:

@@ -36,3 +36,13 @@ def test_products_transpose_reshape_bind(spark):
     assert np.allclose(dense(matrix.reshape(a, (7, 5), (5, 7)), (5, 7)), da.reshape(5, 7))
     assert np.allclose(dense(matrix.bind(a, a, (7, 5), axis=1), (7, 10)), np.hstack([da, da]))
     assert np.allclose(dense(matrix.elementwise(a, a), (7, 5)), da * da)
+
+
+def test_weighted_sum_over_sonar_features(spark, sf001):
+    from sensilab.plans import sonar
+
+    rows = sonar.sonar_rows(spark.read.parquet(f"{sf001}/sonar_lines.parquet")).collect()
+    u = np.array([r["features"] for r in rows]).T
+    got = sonar.sonar_gram_weighted_sum(spark, sf001).first()
+    assert got["n"] == len(rows)
+    assert np.isclose(got["total"], (u.T @ (np.arange(3600.0).reshape(60, 60) * (u @ u.T))).sum())

@@ -29,13 +29,14 @@ def test_network_gradients_match_finite_differences():
         assert grads[t][idx] == pytest.approx(num, rel=1e-4, abs=1e-7)
 
 
-def test_network_learns_a_planted_signal_on_spark(spark):
+@pytest.mark.parametrize("workers,most_rows", [(1, 10_000), (4, 10_000), (3, 400)])
+def test_network_learns_a_planted_signal_on_spark(spark, workers, most_rows):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 5))
     label = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(float)
     df = spark.createDataFrame([(list(map(float, a)), [float(1.0 - b), float(b)]) for a, b in zip(x, label)], "f array<double>, y array<double>")
     spec = NetworkSpec(inputs=5, layers=[Layer(8, "relu"), Layer(2, "sigmoid")], epochs=30, epochs_per_round=10,
-                       batch_size=16, learning_rate=0.01, rows_per_partition=200, seed=3)
+                       batch_size=16, learning_rate=0.01, workers=workers, most_rows=most_rows, seed=3)
     net = network.fit(df, "f", "y", spec)
     assert net.history[-1][1] < net.history[0][1]
     out = df.select(network.predict_column(net, "f").alias("p"), "y").collect()

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from sensilab.operators.ordering import exact_quantiles, exact_size_cut, fill_gaps, row_index
+from sensilab.operators.ordering import count_before, exact_quantiles, exact_size_cut, fill_gaps, row_index
 
 
 def skewed_rows(seed=0, n=3000):
@@ -84,3 +84,24 @@ def test_exact_quantiles_of_few_distinct_values(spark):
     vals = [float(i * i % 10) for i in range(1001)]
     got = exact_quantiles(spark.createDataFrame([(v,) for v in vals], "v double"), "v", [0.1, 0.25, 0.5, 0.99]).first()
     assert np.allclose([got[f"q{i}"] for i in range(4)], np.quantile(vals, [0.1, 0.25, 0.5, 0.99]))
+
+
+def test_count_before_counts_flagged_rows(spark):
+    pdf = skewed_rows(3)
+    got = count_before(to_spark(spark, pdf), ["u"], by=["k"], flag=F.col("v").isNotNull(), name="n", buckets=6).toPandas()
+    for _, g in got.groupby(got["k"].fillna("<null>")):
+        known = g.sort_values("u")["v"].notna()
+        assert list(g.sort_values("u")["n"]) == list(known.cumsum() - known)
+
+
+def test_rows_are_shuffled_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = to_spark(spark, skewed_rows(4))
+        for out in (row_index(df, ["u"], by=["k"], buckets=6), fill_gaps(df, ["v"], ["u"], by=["k"], buckets=6)):
+            plan = out._jdf.queryExecution().executedPlan().toString()
+            join = plan[plan.index("SortMergeJoin"):]
+            wide = join[:join.index("Window")]
+            assert "Exchange" not in wide, plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
