@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sensilab.models import network
 from sensilab.models.network import Layer, NetworkSpec
-from sensilab.plans.vibration import WINDOW_SIZE, count_windows, scaled_examples, window_spectra
-from sensilab.session import run_folder, table
+from sensilab.plans.vibration import AXES, WINDOW_SIZE, array_spectra, count_windows, scaled_examples, window_spectra
+from sensilab.session import materialize, run_folder, table
 from sensilab.streaming.sources import run_to_end, table_stream
 from sensilab.streaming.windows import VIBRATION_SCHEMA, stream_windows
 
@@ -19,7 +19,7 @@ from sensilab.streaming.windows import VIBRATION_SCHEMA, stream_windows
 # Labelled windows are few and the network is large, so one worker trains it, on 20,000 examples (0.5 GB) at most.
 HEALTH_SPEC = NetworkSpec(inputs=WINDOW_SIZE, layers=[Layer(3000, "relu"), Layer(50, "relu"), Layer(1, "sigmoid")],
                           loss="binary_crossentropy", optimizer="sgd", learning_rate=0.01, clip_norm=1.0, batch_size=72,
-                          epochs=150, epochs_per_round=50, seed=3, workers=1, most_rows=20_000)
+                          epochs=150, epochs_per_round=50, seed=3, workers=1, most_rows=20_000, precision="float32")
 CONDITION_LABELS = {"healthy": 1.0, "broken": 0.0}
 
 
@@ -56,6 +56,33 @@ def vibration_health_training(spark: SparkSession, table_dir: str, out: str | No
     return spark.read.parquet(f"{out}/scores").select("device_id", "window_id", "condition", "label", "score")
 
 
+def _whole(axis: str):
+    """Whether an axis of a capture holds a full window of finite numbers."""
+    finite = F.forall(axis, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
+    return F.coalesce((F.size(axis) == WINDOW_SIZE) & finite, F.lit(False))
+
+
+def vibration_health_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Health of a fleet's machines by their vibration captures: the network learns from labelled captures
+    and scores all of them, labelled or not.
+
+    A fifth of the machines, chosen by a hash, is kept for testing with all their captures (``split``). Captures
+    that broke off early or miss samples get no score."""
+    captures = table(spark, table_dir, "machine_captures")
+    usable = captures.where(_whole("x") & _whole("y") & _whole("z"))
+    label = F.when(F.col("condition") == "healthy", 1.0).when(F.col("condition") == "broken", 0.0)
+    share = F.conv(F.substring(F.md5(F.concat(F.lit("0:"), "device_id")), 1, 8), 16, 10).cast("double") / 2**32
+    facts = usable.select("capture_id", F.when(label.isNotNull(), F.when(share >= 0.8, "test").otherwise("train")).alias("split"),
+                          F.array(label).alias("target"))
+    examples = materialize(scaled_examples(array_spectra(
+        usable.select("device_id", F.col("capture_id").alias("window_id"), *AXES))))
+    train = examples.join(facts.where("split = 'train'"), F.col("window_id") == F.col("capture_id"))
+    net = network.fit(train, "features", "target", HEALTH_SPEC)
+    scores = window_scores(net, examples).select(F.col("window_id").alias("capture_id"), "score")
+    return (captures.select("capture_id", "device_id", "condition").join(facts.drop("target"), "capture_id", "left")
+            .join(scores, "capture_id", "left").withColumn("healthy", F.col("score") >= 0.5))
+
+
 def status_events(scores: DataFrame) -> DataFrame:
     """One outbound status event per window: {"healthy": "<score>"} with the score as text."""
     payload = F.to_json(F.struct(F.col("score").cast("string").alias("healthy")))

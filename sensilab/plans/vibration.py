@@ -52,10 +52,8 @@ def _field(name: str):
 
 
 def _fft_batches(batches):
-    """Arrow batches of windows -> complex spectra per axis, one vectorised FFT per batch."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
+    """Arrow batches of windows -> complex spectra per axis, one vectorised FFT for each 200 windows."""
+    for pdf in (batch.iloc[k:k + 200] for batch in batches for k in range(0, len(batch), 200)):
         out = []
         for axis in AXES:
             mat = np.vstack([np.asarray([np.nan if v is None else v for v in arr], dtype=float) for arr in pdf[axis]])
@@ -65,10 +63,16 @@ def _fft_batches(batches):
         yield pd.concat(out, ignore_index=True)
 
 
-def window_spectra(windows: DataFrame) -> DataFrame:
+def array_spectra(arrays: DataFrame) -> DataFrame:
     """Unnormalised forward DFT along time of each window and axis (nulls count as 0), as
-    arrays ``re`` and ``im`` indexed by frequency. NumPy runs inside Arrow batches on executors."""
-    return window_arrays(windows).mapInPandas(_fft_batches, SPECTRUM_SCHEMA)
+    arrays ``re`` and ``im`` indexed by frequency. A window's axes are equally long arrays, and all
+    windows have the same length. NumPy runs inside Arrow batches on executors."""
+    return arrays.mapInPandas(_fft_batches, SPECTRUM_SCHEMA)
+
+
+def window_spectra(windows: DataFrame) -> DataFrame:
+    """Spectra (see :func:`array_spectra`) of windows that hold one point a row."""
+    return array_spectra(window_arrays(windows))
 
 
 def vibration_window_spectrum(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -84,3 +84,39 @@ def test_occupancy_forest_floor(spark, sf001):
     acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     majority = pred.groupBy("label").count().agg(F.max("count")).first()[0] / pred.count()
     assert acc >= majority - 0.02
+
+
+def test_topic_loss_curve_follows_training(spark, sf001):
+    from sensilab.plans import newswire
+
+    curve = newswire.newswire_loss_curve(spark, sf001).orderBy("epoch").collect()
+    assert [r["epoch"] for r in curve] == [1, 2, 3, 4, 5]
+    assert curve[-1]["train_loss"] < curve[0]["train_loss"]
+    report = newswire.topic_report(newswire.newswire_topic_classifier(spark, sf001)).first()
+    assert report["loss"] == pytest.approx(curve[-1]["val_loss"], rel=0.01)
+    assert report["accuracy"] == pytest.approx(curve[-1]["val_accuracy"], abs=0.01)
+
+
+def test_capture_health_scores(spark, tmp_path, monkeypatch):
+    """Captures made up for the test: healthy machines hum at one frequency, broken ones at another."""
+    from dataclasses import replace
+
+    from sensilab.plans import health
+
+    t, rng, rows = np.arange(health.WINDOW_SIZE), np.random.default_rng(5), []
+    for i in range(60):
+        wave = np.cos(2 * np.pi * (40 if i % 2 else 700) * t / len(t)) + rng.normal(0, 0.1, len(t))
+        rows.append((i, f"m{i}", ["broken", "healthy"][i % 2] if i < 50 else None, *[wave.tolist()] * 3))
+    good = rows[0][3]
+    rows += [(60, "m60", "healthy", good[:-1], good, good), (61, "m61", "broken", good, [None] + good[1:], good),
+             (62, "m62", "broken", good, good, [float("nan")] + good[1:]), (63, "m63", None, None, good, good)]
+    spark.createDataFrame(rows, "capture_id long, device_id string, condition string, x array<double>, y array<double>, "
+                                "z array<double>").write.parquet(f"{tmp_path}/machine_captures.parquet")
+    monkeypatch.setattr(health, "HEALTH_SPEC", replace(
+        health.HEALTH_SPEC, layers=[Layer(16, "relu"), Layer(1, "sigmoid")], epochs=60, batch_size=8, learning_rate=0.05))
+    found = {r["capture_id"]: r for r in health.vibration_health_scores(spark, str(tmp_path)).collect()}
+    assert len(found) == 64
+    assert all(found[i][c] is None for i in range(60, 64) for c in ("split", "score", "healthy"))
+    assert all(found[i]["split"] is None and found[i]["score"] is not None for i in range(50, 60))
+    assert {found[i]["split"] for i in range(50)} == {"train", "test"}
+    assert np.mean([found[i]["healthy"] == bool(i % 2) for i in range(60)]) > 0.9
