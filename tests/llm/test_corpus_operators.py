@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -177,12 +177,38 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
 def test_quality_model_is_a_distribution_and_finds_noise(spark):
     texts = [prose(i, 300) for i in range(500)] + ["%$ #@ " * 40, "QQ ZZ!! " * 40] + ODD
     docs = documents(spark, texts)
-    model = quality.train(docs.where("doc_id < 300"))
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, quality.SIGNS).sum(axis=1), 1, atol=1e-4)
     rows = {r["doc_id"]: r for r in quality.classify_quality(docs, docs.where("doc_id < 300")).collect()}
     assert np.mean([rows[i]["keep"] for i in range(300, 500)]) > 0.85 and not any(rows[i]["keep"] for i in range(500, 505))
 
 
+def test_chances_of_the_next_word_add_up_to_one(spark):
+    model = quality.train(documents(spark, ["a b a b", "b a b b", "a b c", "b", "a a"])).collect()
+    gains, rests = ({r["run"]: r["value"] for r in model if r["value"] * sign > 0 and r["run"] != quality.ANY} for sign in (1, -1))
+    base = next(r["value"] for r in model if r["run"] == quality.ANY)
+    number = quality._Numbers()
+    words = [number[w] for w in ("a", "b", "c", "unknown")]
+    befores = [(quality.START, w) for w in [quality.START, *words]] + list(product(words, repeat=2))
+    rows = spark.createDataFrame([(*b, w) for b in befores for w in [*words, quality.END]], "u long, v long, w long")
+    runs = [quality._run(*x).alias("".join(x) + "_") for x in ("w", "vw", "uvw", "v", "uv")]
+    total = dict.fromkeys(befores, 0.0)
+    for r in rows.select("u", "v", *runs).collect():
+        value = base + sum(gains.get(r[k], 0) for k in ("w_", "vw_", "uvw_")) + sum(rests.get(r[k], 0) for k in ("v_", "uv_"))
+        total[r["u"], r["v"]] += np.exp(value)
+    assert np.allclose(list(total.values()), 1, atol=1e-9)
+
+
+def test_quality_sees_the_order_of_words_and_few_trusted_texts(spark):
+    # Made-up sentences, and the same words in another order.
+    rng = random.Random(3)
+    parts = [[f"{kind}{i}" for i in range(12)] for kind in ("der", "noun", "verb", "\u0430\u0434\u0432")]
+    good = [" ".join(rng.choice(part) for _ in range(30) for part in parts) for _ in range(450)]
+    mixed = [" ".join(rng.sample(t.split(), 120)) for t in good[400:]]
+    docs = documents(spark, good + mixed, lang=["en"] * 390 + ["rare"] * 60 + ["en"] * 50)
+    rows = {r["doc_id"]: r for r in quality.classify_quality(docs, docs.where("doc_id < 400")).collect()}
+    assert not any(rows[i]["keep"] for i in range(450, 500))
+    assert np.mean([rows[i]["keep"] for i in range(400, 450)]) > 0.85  # ten trusted texts don't set limits of their own
+
+
 def test_strict_spans_equal_plain_patterns(spark):
     # Invented addresses and numbers.
     texts = ODD + ["a@b.c_d@e.f x@y @z.w", "1.2.3.4.5.6.7.8 300.1.1.1", "0001.2.3.255 000.0.0.0", "4111 1111 1111 1111- 4111111111111112",
