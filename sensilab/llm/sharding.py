@@ -85,7 +85,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: in
 
     Every assignment of rows to slots is equally likely; shard sizes differ by one row at most. Rows are dealt
     by a hash of all their columns, which a repeated task computes again. Rows that are equal in every column
-    are interchangeable and all kept; nulls count as values; an empty table gives an empty result. Columns of
+    meet in one bucket, are numbered there and go their own ways from then on; nulls count as values; an empty table gives an empty result. Columns of
     ``rows`` named ``shard`` or ``slot`` are replaced. The matrix, sent to all executors, has buckets x shards
     numbers."""
     spark = rows.sparkSession
@@ -97,9 +97,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: in
     matrix = communication_matrix(keyed.groupBy("bucket").agg(F.count("*").alias("n")), buckets, shards, seed)
     cuts = matrix.select("bucket", F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda j: F.aggregate(
         F.slice("counts", 1, j), F.lit(0).cast("long"), lambda a, x: a + x)).alias("cuts"))
+    equal = Window.partitionBy("bucket").orderBy("key")
+    numbered = keyed.withColumn("key", F.xxhash64("key", F.row_number().over(equal) - F.rank().over(equal)))
     local = Window.partitionBy("bucket").orderBy(F.xxhash64("key", F.lit("local")), "key")
     blocks = max(1, buckets // shards)
-    sent = (keyed.withColumn("rank", F.row_number().over(local))
+    sent = (numbered.withColumn("rank", F.row_number().over(local))
             .join(F.broadcast(cuts), "bucket")
             .select("row", "key", F.size(F.filter("cuts", lambda c: c < F.col("rank"))).alias("shard"),
                     F.pmod(F.xxhash64("key", F.lit("block")), F.lit(blocks)).cast("int").alias("block")))

@@ -43,6 +43,15 @@ def test_shards_are_exact_and_whole(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), 7).count() == 0
 
 
+def test_equal_rows_are_spread_over_shards_and_slots(spark):
+    docs = documents(spark, [prose(i, 5) for i in range(300)])
+    docs = docs.union(docs.where("doc_id < 100").withColumn("doc_id", F.lit(7).cast("long")).withColumn("text", F.lit("same")))
+    rows = sharding.shuffle_into_shards(docs, 4).where("text = 'same'").collect()
+    slots = {(r["shard"], r["slot"]) for r in rows}
+    assert len(slots) == 100 and all(10 <= sum(s == k for s, _ in slots) <= 40 for k in range(4))
+    assert sum((s, k + 1) in slots for s, k in slots) < 50  # 25 by chance
+
+
 def test_communication_matrix_has_hypergeometric_margins(spark):
     sizes = spark.createDataFrame([(b, 40 + b) for b in range(9)], "bucket int, n long")
     drawn = [{r["bucket"]: r["counts"] for r in sharding.communication_matrix(sizes, 9, 4, seed).collect()} for seed in range(30)]
