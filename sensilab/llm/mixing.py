@@ -61,6 +61,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, temperature:
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every copy of a document in the mixed corpus, with the repetition rate of its source."""
-    return mix_sources(table(spark, table_dir, "documents").select("doc_id", "source")).select(
-        "doc_id", "source", "copy", "rate")
+    """Every copy of a document in the mixed corpus, whole, with the repetition rate of its source."""
+    return mix_sources(table(spark, table_dir, "documents"))

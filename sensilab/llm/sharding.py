@@ -118,8 +118,6 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: in
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Place of every document in eight shards of equal row count, with its size and checksum."""
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, table_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs, shards=8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    return shuffle_into_shards(table(spark, table_dir, "documents"), shards=8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -70,6 +70,15 @@ def test_mixing_follows_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_are_whole(spark, tmp_path):
+    docs = documents(spark, [prose(i, 5) for i in range(60)]).drop("copy")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = mixing.mixed_documents(spark, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "copy", "rate"]
+    rows = mixed.collect()
+    assert rows and all(r["text"] == prose(r["doc_id"], 5) for r in rows)
+
+
 def test_poisson_draws_have_the_right_mean_and_spread(spark):
     for rate in (0.3, 5.0, 2000.0):
         r = spark.range(4000).select(mixing.poisson((F.col("id") + 0.5) / 4000, F.lit(rate)).alias("x")).agg(F.avg("x"), F.variance("x")).first()
