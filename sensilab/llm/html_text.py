@@ -1,7 +1,8 @@
 """Main text of web pages by scoring the page's tree.
 
 Every paragraph earns points for its length and its commas and passes them to the elements around it, discounted by
-the share of link text. The element with the most points and its siblings that read like text are the article."""
+the share of link text. The element with the most points, widened to the article or main element around it, and its
+siblings that read like text are the article."""
 
 from __future__ import annotations
 
@@ -123,8 +124,12 @@ def main_text(html: str | None) -> str:
     best = max(range(len(points)), key=points.__getitem__)
     if points[best] <= 0:
         return ""
+    around = best
+    while around > 0 and page.tags[around] not in ("article", "main"):
+        around = page.parents[around]
+    best = around if around > 0 else best
     near = {best} | {k for k, parent in enumerate(page.parents) if parent == page.parents[best] and parent >= 0 and density[k] < 0.25
-                     and (points[k] >= 0.2 * points[best] or page.tags[k] == "p" and length[k] >= 80)}
+                     and (points[k] >= 0.2 * points[best] or length[k] and (page.tags[k] in ("p", "section") or re.fullmatch("h[1-6]", page.tags[k])))}
     kept = [text for element, text, links in blocks if any(page.inside(element, k) for k in near)
             and (links < 0.5 * len(text) or page.tags[element] not in ("li", "td", "div"))]
     return " ".join(kept)

@@ -180,6 +180,14 @@ def test_main_text_leaves_the_frame_of_the_page():
     assert [html_text.main_text(t) for t in (None, "", "<p>", "<a href='x'>only link</a>")] == [""] * 4
 
 
+def test_main_text_keeps_headings_and_short_parts():
+    long = " ".join(f"<p>{prose(i, 60)}</p>" for i in range(4))
+    body = " ".join(prose(i, 60) for i in range(4))
+    for tag in ("article", "main", "div"):
+        page = f"<nav>Menu</nav><{tag}><h1>Title</h1><p>Short lead.</p><div class='body'>{long}</div><section><p>End.</p></section></{tag}>"
+        assert html_text.main_text(page) == f"Title Short lead. {body} End."
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     sounds = {"de": "sch ung keit lich ver ein", "en": "th ing tion wh ed ly", "fr": "eau oux que ment ai oi", "es": "cion ado rr ll os ue"}
     rng, texts, langs = random.Random(1), [], []
