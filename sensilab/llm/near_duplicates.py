@@ -175,12 +175,12 @@ def _blocks(rows: DataFrame, blocks: str) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tries: int = 20,
                     recall: float = 0.999) -> DataFrame:
-    """Similar documents: (doc_id, digest, class_id, n_links), one row for each row of ``docs``.
+    """Similar documents: (doc_id, digest, class_id, n_links, root), one row for each row of ``docs``.
 
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``threshold``, or if their texts are equal. ``n_links`` counts a document's links, copies included.
     ``class_id`` is the least doc_id of all documents it is linked to directly or through others, and its own
-    if there are none. ``digest`` is the MD5 of the text. A text of fewer words is one shingle; texts without
+    if there are none. ``digest`` is the MD5 of the text, ``root`` that of one text of the class. A text of fewer words is one shingle; texts without
     words are linked to equal texts only, null texts to none. Rows may repeat an id."""
     length = prefix_length(threshold, recall, tries)
     sketched = stored(
@@ -208,8 +208,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tri
         F.ceil(F.count("*") / FAMILY_BLOCK), F.ceil(F.sum("chars") / FAMILY_CHARS)).alias("blocks"))
     chosen = families.join(sizes, "family")
     bodies = docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text")
-    compared = (_blocks(chosen.join(bodies, (F.col("first_id") == F.col("doc_id")) & (F.col("key") == F.col("digest")))
-                        .dropDuplicates(["first_id", "key"]), "blocks")
+    compared = (_blocks(chosen.join(bodies, F.col("first_id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("digest")))
+                        .dropDuplicates(["key"]), "blocks")
                 .select("part", "key", "copies", "side", "other", "text")
                 .repartition("part").sortWithinPartitions("part")
                 .mapInPandas(_exact(width, threshold), "key binary, links long, near binary"))
@@ -221,18 +221,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tri
                .select("key", "first_id", F.coalesce("root", "key").alias("root"),
                        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     least = classed.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return (sketched.select("doc_id", "key").join(classed.join(least, "root").select("key", "class_id", "n_links"), "key", "left")
+    return (sketched.select("doc_id", "key").join(classed.join(least, "root").select("key", "class_id", "n_links", "root"), "key", "left")
             .select("doc_id", F.lower(F.hex("key")).alias("digest"), F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), F.lower(F.hex("root")).alias("root")))
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one of the least id."""
-    extra = near_duplicates(docs, threshold).where("doc_id <> class_id").select(
-        F.col("doc_id").alias("extra_id"), F.col("digest").alias("extra_digest")).distinct()
-    return docs.join(extra, (F.col("doc_id") == F.col("extra_id")) & (F.md5(docs["text"]) == F.col("extra_digest")), "left_anti")
+    """``docs`` with one document of each group of near duplicates: the one of the least id, or one without an id if none
+    has any. Of rows that repeat both id and text one stays. Null texts are in no group and all stay."""
+    found = stored(near_duplicates(docs, threshold).where("digest is not null").groupBy("root", "digest", "doc_id").agg(
+        F.count("*").alias("n")), "groups")
+    best = found.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "digest")).alias("best"))
+    others = found.join(best, "root").select(
+        F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest"), "n",
+        ((F.col("digest") == F.col("best.digest")) & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))).alias("stays")).where("n > 1 or not stays")
+    others = stored(others, "others")
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.md5("text") == F.col("of_digest"))
+    repeated = docs.join(others.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same, "left_anti").union(repeated)
 
 
 def document_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Group of near duplicates of every document, with the number of documents similar to it."""
-    return near_duplicates(table(spark, table_dir, "documents")).drop("digest")
+    return near_duplicates(table(spark, table_dir, "documents")).drop("digest", "root")

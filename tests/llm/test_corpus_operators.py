@@ -137,6 +137,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root))
 
 
+def test_one_of_repeated_rows_and_of_rows_without_an_id_stays(spark):
+    near = prose(3, 80)
+    rows = [(1, "twice"), (1, "twice"), (2, "twice"), (None, "no id"), (None, "no id"), (None, near), (None, near + " end"),
+            (5, prose(4, 9)), (None, prose(4, 9)), (6, None), (6, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "")[:5]) for r in kept) == sorted(
+        [(1, "twice"), (0, "no id"), (0, near[:5]), (5, prose(4, 9)[:5]), (6, ""), (6, "")])
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, ODD).limit(0)).count() == 0
 
