@@ -1,9 +1,9 @@
 """N-gram Jaccard join: documents whose sets of word shingles overlap, and the groups they form.
 
-Candidates come from a MinHash LSH forest. Each of its tries sorts the texts by a label of several min-hashes,
-and two texts meet if they share a prefix of the label in some trie. A long prefix separates well, a short one
-misses less: labels are shortened until a pair at the wanted similarity meets with the target probability.
-Sketches then split the trie nodes into families of likely neighbours, and inside a family every pair is compared
+Candidates come from MinHash LSH with bands of one fixed length: two texts meet if all min-hashes of some band are
+equal. Long bands separate well, short ones miss less. The length is the longest at which a pair at the wanted similarity
+meets with the target probability; that follows from a formula, so no labels need sorting or shortening.
+Sketches then split the bands' groups into families of likely neighbours, and inside a family every pair is compared
 exactly. Equal texts are handled once and counted."""
 
 from __future__ import annotations
