@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ def inverse_draw(u: Column, low: Column, high: Column, ratio: Callable[[Column],
     return F.aggregate(values, start, pick, lambda a: a["x"])
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and go on from the files.
 
@@ -47,7 +51,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = run_folder(spark, job)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _folders[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Delete the files of tables made by `stored`, once nothing reads them any more."""
+    for copy in copies:
+        path = copy.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(copy))
+        path.getFileSystem(copy.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small_side(df: DataFrame, rows: int) -> DataFrame:

@@ -16,13 +16,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash and the line number of each word, in order.
+def hash_words(data: np.ndarray, word_byte: np.ndarray = _WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and the line number of each word, in order. ``word_byte`` says which bytes belong to words.
 
     A word's hash is a polynomial in its bytes, taken from running sums over the whole text."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = _WORD_BYTE[data]
+    inside[1:-1] = word_byte[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
@@ -33,24 +32,28 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * shift), np.searchsorted(np.flatnonzero(data == 10), starts)
 
 
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    return hash_words(np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8))
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word. Words are lower-cased runs of letters, digits and non-ASCII signs."""
     return _words(text)[0]
 
 
-def _joined(words: np.ndarray, width: int) -> np.ndarray:
+def joined(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` consecutive words."""
-    joined = np.zeros(len(words) - width + 1, np.uint64)
+    runs = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
-        joined = mix(joined * _STEP + words[k:len(words) - width + 1 + k])
-    return joined
+        runs = mix(runs * _STEP + words[k:len(words) - width + 1 + k])
+    return runs
 
 
 def shingles(text: str, width: int = 5) -> np.ndarray:
     """Distinct hashes of ``width`` consecutive words, sorted; of all words if there are fewer, empty if none."""
     words = word_hashes(text)
     width = min(width, len(words))
-    return np.unique(_joined(words, width)) if width else words
+    return np.unique(joined(words, width)) if width else words
 
 
 def paragraph_shingles(text: str, width: int) -> np.ndarray:
@@ -58,4 +61,4 @@ def paragraph_shingles(text: str, width: int) -> np.ndarray:
     words, lines = _words(text)
     if len(words) < width:
         return words[:0]
-    return _joined(words, width)[lines[width - 1:] == lines[:len(lines) - width + 1]]
+    return joined(words, width)[lines[width - 1:] == lines[:len(lines) - width + 1]]
