@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 def generate(spark: SparkSession, rows: int, cols: int, kind: str = "counting", seed: int = 0) -> DataFrame:
     """A rows x cols matrix: 'counting' holds 0, 1, 2, ... in row-major order; 'uniform' holds
-    seeded uniform numbers in [0, 1)."""
+    numbers in [0, 1) hashed from the seed and the cell's place, the same for any partitioning."""
     cells = spark.range(rows * cols).select((F.col("id") / cols).cast("long").alias("i"), (F.col("id") % cols).alias("j"),
                                             F.col("id"))
-    value = F.col("id").cast("double") if kind == "counting" else F.rand(seed)
+    value = F.col("id").cast("double") if kind == "counting" else F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) * F.lit(2.0**-53)
     return cells.select("i", "j", value.alias("v"))
 
 
@@ -26,11 +26,25 @@ def transpose(a: DataFrame) -> DataFrame:
     return a.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
-def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Matrix product: join A's columns with B's rows and sum per (i, j)."""
+def multiply(a: DataFrame, b: DataFrame, most: int | None = None) -> DataFrame:
+    """Matrix product: join A's columns with B's rows and sum per (i, j).
+
+    With ``most``, an inner index that has more cells than that in A or B is cut into shares, and each share of its
+    column in A meets each share of its row in B under a join key of its own. So no task multiplies more than about
+    ``most`` by ``most`` cells of one index, however dense it is."""
     left = a.select("i", F.col("j").alias("_k"), F.col("v").alias("_a"))
     right = b.select(F.col("i").alias("_k"), "j", F.col("v").alias("_b"))
-    return left.join(right, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
+    keys = ["_k"]
+    if most:
+        keys = ["_k", "_left", "_right"]
+        shares = F.ceil(F.count("*") / most).cast("int")
+        dense = (left.groupBy("_k").agg(shares.alias("_lefts")).join(right.groupBy("_k").agg(shares.alias("_rights")), "_k")
+                 .where("_lefts > 1 or _rights > 1"))
+        left, right = (side.join(dense, "_k", "left").fillna(1, ["_lefts", "_rights"]).select(
+            *side.columns, *[F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name) if name == other
+                             else F.pmod(F.xxhash64(own), F.col(f"{name}s")).cast("int").alias(name) for name in keys[1:]])
+            for side, own, other in ((left, "i", "_right"), (right, "j", "_left")))
+    return left.join(right, keys).groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
 
 
 def elementwise(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -46,3 +46,24 @@ def test_weighted_sum_over_sonar_features(spark, sf001):
     got = sonar.sonar_gram_weighted_sum(spark, sf001).first()
     assert got["n"] == len(rows)
     assert np.isclose(got["total"], (u.T @ (np.arange(3600.0).reshape(60, 60) * (u @ u.T))).sum())
+
+
+def test_dense_inner_indices_are_cut_into_shares(spark):
+    rng = np.random.default_rng(3)
+    a, b = (rng.random((30, 9)) < 0.2).astype(float), (rng.random((9, 40)) < 0.2).astype(float)
+    a[:, 4], b[4], a[:, 5], b[:, 7] = 1, 1, 1, 0  # one index that occurs everywhere, one in A alone
+    cells = [spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "i long, j long, v double") for m in (a, b)]
+    found = np.zeros((30, 40))
+    for i, j, v in matrix.multiply(*cells, most=7).collect():
+        found[i, j] = v
+    assert (found == a @ b).all()
+
+
+def test_uniform_matrices_depend_on_the_seed_alone(spark):
+    one = sorted(matrix.generate(spark, 20, 30, "uniform", seed=4).collect())
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+    try:
+        assert sorted(matrix.generate(spark, 20, 30, "uniform", seed=4).collect()) == one
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert 0.45 < np.mean([r["v"] for r in one]) < 0.55 and sorted(matrix.generate(spark, 20, 30, "uniform", seed=5).collect()) != one
