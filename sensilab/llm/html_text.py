@@ -23,9 +23,11 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and names of classes, ids and roles that hold menus, notices, adverts, forms and comments.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|"
-                   r"menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo\w*|related|replies|"
-                   r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:$|[\s_-])", re.I)
+NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|header|login|masthead|"
+                   r"menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo\w*|related|"
+                   r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:$|[\s_-])"
+                   r"|(?:^|\s)(?:site[_-]?)?search(?:[_-]?(?:form|box|bar))?(?:$|\s)", re.I)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: A start tag ends these open elements, as their end tags may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -36,11 +38,12 @@ class _Page:
     """Elements of a page as parallel lists, and its blocks of text in order."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.aside = ["body"], [-1], [False]
+        self.tags, self.parents, self.names = ["body"], [-1], [""]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters inside links
         self._words: list[str] = []
         self._linked = 0
         self._read(html)
+        self.aside = self._frame()
 
     def _end_block(self, element: int) -> None:
         text = " ".join("".join(self._words).split())
@@ -86,15 +89,50 @@ class _Page:
                 stack.pop()
             if tag in ("html", "body"):
                 continue
-            named = " ".join(m.strip("\"'") for m in NAMED.findall(found[3])) if found[3] else ""
-            own = tag in ASIDE or bool(named and tag not in ("article", "main") and NAMES.search(named))
             self.tags.append(tag)
             self.parents.append(stack[-1])
-            self.aside.append(own or self.aside[stack[-1]])
+            self.names.append(" ".join(m.strip("\"'") for m in NAMED.findall(found[3])) if found[3] else "")
             stack.append(len(self.tags) - 1)
         self._text(html[at:], in_link)
         self._end_block(stack[-1])
 
+    def _frame(self) -> list[bool]:
+        """Which elements belong to the frame around the article, by their tags and names.
+
+        Names may speak of what an element stands beside, as 'has-sidebar' does. So an element isn't given up for its name if
+        it holds the page's first article or main element or, on a page without one, nearly all text. Comments are given up if that
+        article is but one of them."""
+        framed = self._below([tag in ASIDE for tag in self.tags])
+        size = self._sizes(framed)
+        comments = [bool(name and COMMENTS.search(name)) for name in self.names]
+        discussed = self._below([*comments])
+        first = up = next((k for k, tag in enumerate(self.tags) if tag in ("article", "main") and not framed[k]
+                           and (not discussed[k] or 2 * size[k] > size[0])), 0)
+        holds_article = {first}
+        while up > 0:
+            up = self.parents[up]
+            holds_article.add(up)
+        framed = self._below([f or c and k not in holds_article for k, (f, c) in enumerate(zip(framed, comments))])
+        size = self._sizes(framed)
+        return self._below([f or bool(name and tag not in ("article", "main") and NAMES.search(name)) and k not in holds_article
+                            and (first > 0 or size[k] <= 0.9 * size[0])
+                            for k, (f, tag, name) in enumerate(zip(framed, self.tags, self.names))])
+
+    def _below(self, marked: list[bool]) -> list[bool]:
+        """Mark the elements inside marked ones, too."""
+        for k, parent in enumerate(self.parents):
+            marked[k] = marked[k] or parent >= 0 and marked[parent]
+        return marked
+
+    def _sizes(self, left_out: list[bool]) -> list[int]:
+        """Characters inside each element, without those of the elements ``left_out``."""
+        size = [0] * len(self.tags)
+        for element, text, _ in self.blocks:
+            while element >= 0 and not left_out[element]:
+                size[element] += len(text)
+                element = self.parents[element]
+        return size
+
     def inside(self, element: int, container: int) -> bool:
         while element > container:
             element = self.parents[element]
@@ -128,10 +166,18 @@ def main_text(html: str | None) -> str:
     while around > 0 and page.tags[around] not in ("article", "main"):
         around = page.parents[around]
     best = around if around > 0 else best
+    last = {element: text for element, text, _ in blocks}
+
+    def reads_like_text(k: int) -> bool:
+        """A part beside the article: a paragraph, a heading, or an introduction before it in full sentences."""
+        return length[k] > 0 and (page.tags[k] in ("p", "section") or re.fullmatch("h[1-6]", page.tags[k]) is not None
+                                  or k < best and any(page.inside(e, k) and t[-1] in ".!?:\u2026" for e, t in last.items()))
+
     near = {best} | {k for k, parent in enumerate(page.parents) if parent == page.parents[best] and parent >= 0 and density[k] < 0.25
-                     and (points[k] >= 0.2 * points[best] or length[k] and (page.tags[k] in ("p", "section") or re.fullmatch("h[1-6]", page.tags[k])))}
+                     and (points[k] >= 0.2 * points[best] or reads_like_text(k))}
+    # Outside an article or main element, items made of links are taken for menus.
     kept = [text for element, text, links in blocks if any(page.inside(element, k) for k in near)
-            and (links < 0.5 * len(text) or page.tags[element] not in ("li", "td", "div"))]
+            and (around > 0 or links < 0.5 * len(text) or page.tags[element] not in ("li", "td", "div"))]
     return " ".join(kept)
 
 

@@ -197,6 +197,29 @@ def test_main_text_keeps_headings_and_short_parts():
         assert html_text.main_text(page) == f"Title Short lead. {body} End."
 
 
+def test_main_text_isnt_lost_for_the_name_of_a_wrapper():
+    parts = [prose(i, 60) for i in range(4)]
+    article = "<article><h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in parts) + "</article>"
+    comments = "<div id='comments'><article class='comment'><p>" + prose(9, 40) + "</p></article></div>"
+    whole = " ".join(["Title", *parts])
+    for name in ("layout has-sidebar", "page sticky-header", "with-comments"):
+        page = f"<nav>Menu</nav><div class='{name}'>{article}<div class='sidebar'><p>{prose(8, 30)}</p></div></div>{comments}"
+        assert html_text.main_text(page) == whole
+    body = "".join(f"<p>{p}</p>" for p in parts)
+    assert html_text.main_text(f"<div class='page has-sidebar'><div class='text'>{body}</div></div>{comments}") == " ".join(parts)
+
+
+def test_main_text_keeps_links_results_and_introductions():
+    parts = [prose(i, 60) for i in range(4)]
+    body = "".join(f"<p>{p}</p>" for p in parts)
+    links = "<ul><li><a href='a'>First source</a></li><li><a href='b'>Second source</a></li></ul>"
+    results = "<div class='search-results'><p>Nine of ten were found.</p></div>"
+    assert html_text.main_text(f"<article>{body}{links}{results}</article>") == " ".join(
+        [*parts, "First source", "Second source", "Nine of ten were found."])
+    page = f"<div id='page'><div class='intro'>What this is about.</div><div class='text'>{body}</div></div><div>{links}</div>"
+    assert html_text.main_text(page) == " ".join(["What this is about.", *parts])
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     sounds = {"de": "sch ung keit lich ver ein", "en": "th ing tion wh ed ly", "fr": "eau oux que ment ai oi", "es": "cion ado rr ll os ue"}
     rng, texts, langs = random.Random(1), [], []
