@@ -1,11 +1,11 @@
 """Near duplicates by bottom-k sketches: of the hashes of a text's word runs, its sketch retains the smallest ones.
 
 One hash function serves all texts, so similar texts retain mostly the same values. Inverted lists give the texts that
-retain a value; lists that are too long are split by a second value and by size. In each list, the union of two
-sketches estimates how similar their texts are. Texts that may be similar, directly or through others, form a family,
-and the families are settled by exact Jaccard similarity of the full sets.
+retain a value. In each list, the union of two sketches estimates how similar their texts are. Texts that may be similar,
+directly or through others, form a family, and the families are settled by exact Jaccard similarity of the full sets.
 
-Neither lists nor families are compared pair by pair when they are large: see `linked`."""
+Long lists and large families aren't compared pair by pair. Most of their texts are near copies of a few, the pivots, and
+need no comparison with each other. For the others, lists are split by a second value and by size: see `linked`."""
 
 from __future__ import annotations
 
@@ -22,18 +22,18 @@ from sensilab.llm.native import small_side, stored
 from sensilab.llm.shingles import hash_words, joined
 from sensilab.session import table
 
-#: Values of a sketch, those that go into inverted lists, and those by which long lists are split.
-SKETCH, LISTED, SPLITTING = 64, 8, 12
-#: Texts of a list before it is split, and those whose pairs a task compares at a time, by sketch and by full set; a task's
-#: texts have so many characters at most, one of them apart.
-LONG_LIST, BY_SKETCH, BY_SET, CHARS = 500, 512, 256, 4_000_000
+#: Values of a sketch, those that go into inverted lists, and the next ones after each by which long lists are split.
+SKETCH, LISTED, NEXT = 64, 8, 3
+#: Texts whose pairs a task compares at a time, by sketch and by full set; one task's texts have about so many characters at
+#: most, unless a single one is longer.
+BY_SKETCH, BY_SET, CHARS = 512, 256, 4_000_000
 #: Texts of a large group that every task compares with its own share of the group, on average.
 PIVOTS = 8
 #: Tables of up to this many short rows are sent to all executors; longer ones are joined by shuffling.
 BROADCAST_ROWS = 200_000
 
 _WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
-_COMPLETE = np.iinfo(np.uint64).max
+_COMPLETE = np.iinfo(np.uint32).max
 
 
 def word_runs(text: str | None, width: int) -> np.ndarray:
@@ -44,14 +44,19 @@ def word_runs(text: str | None, width: int) -> np.ndarray:
     return np.unique(joined(words, min(width, len(words)))) if len(words) else words
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """The upper halves of the smallest values of a sorted set; that is enough to tell them apart."""
+    return (found[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
 def _sketches(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [word_runs(text, width) for text in batch.pop("text")]
             batch["n_shingles"] = [len(x) for x in found]
             batch["key"] = [blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in found]
-            batch["sketch"] = [x[:SKETCH].tobytes() for x in found]
-            batch["retained"] = [x[:SPLITTING].view(np.int64) for x in found]
+            batch["sketch"] = [sketch(x) for x in found]
+            batch["retained"] = [x[:LISTED + NEXT].view(np.int64) for x in found]
             yield batch
 
     return run
@@ -84,8 +89,8 @@ def by_sketch(least: float) -> Callable[[pd.Series], np.ndarray]:
     to there estimates the similarity of the sets."""
 
     def similar(bodies: pd.Series) -> np.ndarray:
-        sketches = [np.frombuffer(b, np.uint64) for b in bodies]
-        last = np.array([s[-1] if len(s) == SKETCH else _COMPLETE for s in sketches])
+        sketches = [np.unique(np.frombuffer(b, np.uint32)) for b in bodies]
+        last = np.array([s[-1] if len(b) == 4 * SKETCH else _COMPLETE for s, b in zip(sketches, bodies)], np.uint32)
         counts = np.stack([np.searchsorted(s, last, "right") for s in sketches])
         shared = shared_values(sketches)
         return shared >= least * (counts + counts.T - shared)
@@ -145,12 +150,13 @@ def _compare(similar: Callable[[pd.Series], np.ndarray]):
     return run
 
 
-def linked(rows: DataFrame, similar: Callable[[pd.Series], np.ndarray]) -> DataFrame:
+def linked(rows: DataFrame, similar: Callable[[pd.Series], np.ndarray], split: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Links (a, b) that connect the same keys as all pairs of similar rows of one group do.
 
     ``rows`` has grp, key, weight and body; a task compares rows of a weight of about one. A larger group is cut into shares.
     A few of its rows, the pivots, are compared with all shares. In a group of near copies, nearly all rows are then
-    connected with the same pivot and need no comparison with each other. Only the rest is compared with the whole group."""
+    connected with the same pivot and need no comparison with each other. Only the rest (grp, key) is compared with the whole
+    group, or within the smaller groups that ``split`` makes of the rest and of all rows that may be similar to it."""
     size = F.ceil(F.sum("weight")).cast("int")
     large = stored(rows.groupBy("grp").agg(size.alias("shares"), F.count("*").alias("n")).where("shares > 1"), "large")
     number = F.xxhash64("key", F.lit("share"))
@@ -173,6 +179,8 @@ def linked(rows: DataFrame, similar: Callable[[pd.Series], np.ndarray]) -> DataF
                   .select("grp", "key").distinct(), "rest")
     if rest.isEmpty():
         return found
+    if split:
+        return found.union(linked(split(rest), similar))
     # The rest of a group is cut into shares as well, and each of them meets each share of the group.
     left = sized.join(small_side(rest, BROADCAST_ROWS), ["grp", "key"], "left_semi")
     sizes = left.groupBy("grp").agg(size.alias("rests"))
@@ -184,23 +192,40 @@ def linked(rows: DataFrame, similar: Callable[[pd.Series], np.ndarray]) -> DataF
     return found.union(compared(left.select(columns).union(right.select(columns))).where("near is not null").select("key", "near"))
 
 
-def _lists(texts: DataFrame, percent: int) -> DataFrame:
+def _lists(texts: DataFrame) -> DataFrame:
     """Inverted lists (grp, key) of two texts or more. Lists of the same texts are given once."""
-    listed = texts.select("key", "n_shingles", "retained", F.explode(F.slice("retained", 1, LISTED)).alias("value"))
-    long = listed.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > LONG_LIST).select("value")
-    long = small_side(stored(long, "long-lists"), BROADCAST_ROWS)
-    # Similar texts share a second value, and their sizes are in the same class or in neighbouring ones.
-    step = F.floor(F.log("n_shingles") / -np.log(percent / 100))
-    later = F.slice("retained", F.array_position("retained", F.col("value")).cast("int") + 1, SPLITTING)
-    split = (listed.join(long, "value", "left_semi").withColumn("second", F.explode(later))
-             .select("key", F.explode(F.array(step, step + 1)).alias("class"), "value", "second")
-             .select(F.xxhash64("value", "second", "class").alias("grp"), "key"))
-    lists = stored(listed.join(long, "value", "left_anti").select(F.col("value").alias("grp"), "key").union(split), "lists")
+    lists = texts.select("key", F.explode(F.slice("retained", 1, LISTED)).alias("grp"))
     once = (lists.groupBy("grp").agg(F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("texts"))
             .where("n > 1").groupBy("n", "texts").agg(F.min("grp").alias("grp")))
     return lists.join(once.select("grp"), "grp")
 
 
+def _split(texts: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
+    """How to split long lists: similar texts share another value soon after the list's own, and their sizes are in the same
+    class or in neighbouring ones."""
+    step = F.floor(F.log("n_shingles") / -np.log(percent / 100))
+    later = F.slice("retained", F.array_position("retained", F.col("value")).cast("int") + 1, NEXT)
+    listed = texts.select("key", "n_shingles", "retained", F.explode(F.slice("retained", 1, LISTED)).alias("value"))
+
+    def smaller(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("second", F.explode(later)).withColumn("class", F.explode(F.array(step, step + 1)))
+                .select(F.xxhash64("value", "second", "class").alias("grp"), "key"))
+
+    def of(rest: DataFrame) -> DataFrame:
+        rest = rest.withColumnRenamed("grp", "value")
+        wanted = stored(smaller(listed.join(small_side(rest, BROADCAST_ROWS), ["value", "key"], "left_semi")).select("grp").distinct(), "wanted")
+        values = small_side(stored(rest.select("value").distinct(), "long-lists"), BROADCAST_ROWS)
+        rows = stored(smaller(listed.join(values, "value", "left_semi")).join(small_side(wanted, BROADCAST_ROWS), "grp", "left_semi"), "split")
+        several = rows.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
+        return _with_sketches(rows.join(several, "grp"), texts)
+
+    return of
+
+
+def _with_sketches(lists: DataFrame, texts: DataFrame) -> DataFrame:
+    return lists.join(texts.select("key", F.col("sketch").alias("body")), "key").withColumn("weight", F.lit(1 / BY_SKETCH))
+
+
 def near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of similar documents: (doc_id, n_shingles, component_id, kept), one row for each row of ``docs``.
 
@@ -208,14 +233,13 @@ def near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     ``component_id`` is the least doc_id that a document reaches over links, ``kept`` says whether it is its own. A text of
     fewer words is one run. Null texts and texts without words have no runs and no links. Documents without an id link others,
     but don't give a component its id; they are kept if no document of their group has one. A pair at the limit is missed with a
-    probability below one in ten million."""
+    probability of about one in a million, in lists too long for one task one in 100,000."""
     read = stored(docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("digest"), "text").mapInPandas(
         _sketches(width), "doc_id long, digest binary, n_shingles long, key binary, sketch binary, retained array<long>"), "sketches")
     texts = stored(read.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "digest")).alias("one"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch"), F.first("retained").alias("retained")), "texts")
-    lists = _lists(texts, percent).join(texts.select("key", F.col("sketch").alias("body")), "key").withColumn("weight", F.lit(1 / BY_SKETCH))
-    families = connected_components(linked(lists, by_sketch(percent / 100 - 0.25)))
+    families = connected_components(linked(_with_sketches(_lists(texts), texts), by_sketch(percent / 100 - 0.25), _split(texts, percent)))
     families = stored(families.union(families.select("root", "root").distinct()).select(
         F.col("member").alias("key"), F.xxhash64("root").alias("grp")), "families")
     wanted = families.join(texts.select("key", "one"), "key").select("grp", "key", F.col("one.doc_id").alias("of_id"), F.col("one.digest").alias("of_digest"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensilab.llm.native import let
+from sensilab.llm.native import let, packed, small_side, stored
 from sensilab.session import table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -20,6 +20,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MOST_FLAGS = 1 << 20
 #: Window tables of up to this many rows are sent to all executors; longer ones are joined by shuffling.
 BROADCAST_WINDOWS = 200_000
+#: The same for lists of documents that hold benchmark text.
+BROADCAST_DOCUMENTS = 200_000
 
 
 def normalised_words(text: Column) -> Column:
@@ -122,24 +124,25 @@ def _merge(spans: Column, hit: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 13, share: float = 0.05) -> DataFrame:
     """``docs`` without the contaminated rows; all other rows and all columns stay as they are."""
-    bad = contamination(docs, benchmark, length, share).where("contaminated").select(
-        F.col("doc_id").alias("bad_id"), F.col("digest").alias("bad_digest")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.md5(docs["text"]) == F.col("bad_digest")),
-                     "left_anti")
+    bad = contamination(docs, benchmark, length, share).where("contaminated").select("doc_id", "digest").distinct()
+    return packed(docs).join(small_side(stored(bad, "contaminated"), BROADCAST_DOCUMENTS), _same_document(), "left_anti").select("row.*")
+
+
+def _same_document() -> Column:
+    return F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.md5("row.text") == F.col("digest"))
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``, whatever their share.
 
     The words of a passage go, with what stands between them; a text without any is unchanged."""
-    found = contamination(docs, benchmark, length).where("n_hit > 0").select(
-        F.col("doc_id").alias("hit_id"), F.col("digest").alias("hit_digest"), "spans").distinct()
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.md5(docs["text"]) == F.col("hit_digest")), "left")
+    found = contamination(docs, benchmark, length).where("n_hit > 0").select("doc_id", "digest", "spans").distinct()
+    joined = packed(docs).join(small_side(stored(found, "spans"), BROADCAST_DOCUMENTS), _same_document(), "left")
     # Splitting after each word keeps everything: piece i is the i-th word with what stands before it.
-    pieces = F.split(docs["text"], r"(?<=[0-9A-Za-z[^\x00-\x7F]])(?![0-9A-Za-z[^\x00-\x7F]])")
+    pieces = F.split("row.text", r"(?<=[0-9A-Za-z[^\x00-\x7F]])(?![0-9A-Za-z[^\x00-\x7F]])")
     clean = F.filter(pieces, lambda p, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["end"])))
-    text = F.when(F.col("spans").isNull(), docs["text"]).otherwise(F.concat_ws("", clean))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.concat_ws("", clean))
+    return joined.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:

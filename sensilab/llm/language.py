@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensilab.llm.native import packed, small_side, stored
 from sensilab.session import table
 
 FAMILIES = {
@@ -103,14 +104,15 @@ class LanguageModel:
         return lang, sure
 
 
-def learn_languages(docs: DataFrame, per_language: int = 400, most_languages: int = 100) -> LanguageModel | None:
-    """Fit on about ``per_language`` texts, chosen by a hash, of each of the ``most_languages`` most frequent values
-    of ``lang``. None if no text has a language."""
+def learn_languages(docs: DataFrame, per_language: int = 400, fit_rows: int = 40_000) -> LanguageModel | None:
+    """Fit on about ``per_language`` texts of each value of ``lang``, chosen by a hash, or on equal shares of ``fit_rows`` texts
+    if there are too many languages for that. None if no text has a language."""
     known = docs.where("lang is not null and text rlike '[^\\\\s]'")
-    rates = (known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
-             .select("lang", (per_language / F.col("n")).alias("rate")))
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "languages")
+    share = min(per_language, fit_rows / max(sizes.count(), 1))
+    rates = small_side(sizes.select("lang", (F.lit(share) / F.col("n")).alias("rate")), fit_rows)
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    chosen = known.select("text", "lang").join(F.broadcast(rates), "lang").where(place < F.col("rate")).select("text", "lang")
+    chosen = known.select("text", "lang").join(rates, "lang").where(place < F.col("rate")).select("text", "lang")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,8 +138,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 lang[part], score[part] = model.predict(np.array([triples(texts.iloc[i]) for i in part]))
         return pd.DataFrame({"lang_pred": pd.Series(lang, dtype=object), "score": score})
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.withColumn("found_", predict("text")).select(*kept, "found_.lang_pred", "found_.score")
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return packed(docs).withColumn("found", predict("row.text")).select(*kept, "found.lang_pred", "found.score")
 
 
 def _held_out() -> Column:

@@ -42,6 +42,7 @@ def inverse_draw(u: Column, low: Column, high: Column, ratio: Callable[[Column],
 
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scopes: list[list[tuple[SparkSession, str]]] = []
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -53,14 +54,41 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     df.write.parquet(path)
     copy = spark.read.schema(df.schema).parquet(path)
     _folders[copy] = path
+    if _scopes:
+        _scopes[-1].append((spark, path))
     return copy
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def discard(*copies: DataFrame) -> None:
     """Delete the files of tables made by `stored`, once nothing reads them any more."""
     for copy in copies:
-        path = copy.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(copy))
-        path.getFileSystem(copy.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(copy.sparkSession, _folders.pop(copy))
+
+
+def stored_alone(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """`stored` for the table that ``make`` returns; all tables that `stored` writes on the way to it are deleted afterwards."""
+    _scopes.append([])
+    last = None
+    try:
+        result = stored(make(), job)
+        last = _folders[result]
+    finally:
+        for spark, folder in _scopes.pop():
+            if folder != last:
+                _delete(spark, folder)
+    if _scopes:
+        _scopes[-1].append((result.sparkSession, last))
+    return result
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """All columns of ``rows`` in one, ``row``, so that columns added beside it can't clash with them."""
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
 
 
 def small_side(df: DataFrame, rows: int) -> DataFrame:

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensilab.llm.components import connected_components
-from sensilab.llm.native import stored
+from sensilab.llm.native import packed, small_side, stored, stored_alone
 from sensilab.llm.shingles import shingles
 from sensilab.session import table
 
 #: Texts of one trie node, and texts and characters of one family, that a task compares at a time. Larger ones
 #: are cut into blocks, and every pair of blocks is compared.
 NODE_BLOCK, FAMILY_BLOCK, FAMILY_CHARS = 8192, 512, 4_000_000
+#: Lists of up to this many documents are sent to all executors, so that texts needn't move; longer ones are joined by shuffling.
+BROADCAST_ROWS = 200_000
 
 
 def prefix_length(threshold: float, recall: float, tries: int, longest: int = 16) -> int:
@@ -206,7 +208,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tri
         texts.select("key", "first_id", "copies", "chars"), "key")
     sizes = families.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / FAMILY_BLOCK), F.ceil(F.sum("chars") / FAMILY_CHARS)).alias("blocks"))
-    chosen = families.join(sizes, "family")
+    chosen = small_side(families.join(sizes, "family"), BROADCAST_ROWS)
     bodies = docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text")
     compared = (_blocks(chosen.join(bodies, F.col("first_id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("digest")))
                         .dropDuplicates(["key"]), "blocks")
@@ -229,16 +231,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tri
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one of the least id, or one without an id if none
     has any. Of rows that repeat both id and text one stays. Null texts are in no group and all stay."""
-    found = stored(near_duplicates(docs, threshold).where("digest is not null").groupBy("root", "digest", "doc_id").agg(
-        F.count("*").alias("n")), "groups")
-    best = found.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "digest")).alias("best"))
-    others = found.join(best, "root").select(
-        F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest"), "n",
-        ((F.col("digest") == F.col("best.digest")) & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))).alias("stays")).where("n > 1 or not stays")
-    others = stored(others, "others")
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.md5("text") == F.col("of_digest"))
-    repeated = docs.join(others.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(others, same, "left_anti").union(repeated)
+
+    def of_groups() -> DataFrame:
+        found = stored(near_duplicates(docs, threshold).where("digest is not null").groupBy("root", "digest", "doc_id").agg(
+            F.count("*").alias("n")), "groups")
+        best = found.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "digest")).alias("best"))
+        return found.join(best, "root").select(
+            "doc_id", "digest", "n",
+            ((F.col("digest") == F.col("best.digest")) & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))).alias("stays")).where("n > 1 or not stays")
+
+    others = stored_alone(of_groups, "others")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.md5("row.text") == F.col("digest"))
+    rows = packed(docs)
+    repeated = (rows.join(small_side(others.where("stays"), BROADCAST_ROWS), same, "left_semi")
+                .withColumn("doc_id", F.col("row.doc_id")).withColumn("text", F.col("row.text")).dropDuplicates(["doc_id", "text"]).select("row"))
+    return rows.join(small_side(others, BROADCAST_ROWS), same, "left_anti").union(repeated).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:

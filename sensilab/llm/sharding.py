@@ -12,9 +12,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensilab.llm.native import inverse_draw, let, uniform
+from sensilab.llm.native import inverse_draw, let, small_side, uniform
 from sensilab.session import table
 
+#: Tables of up to this many numbers are sent to all executors.
+MOST_NUMBERS = 4_000_000
+
 
 def _hypergeometric(u: Column, good: Column, bad: Column, draws: Column) -> Column:
     """How many of ``draws`` rows taken from ``good + bad`` are good. Twelve standard deviations around the
@@ -86,8 +89,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: in
     Every assignment of rows to slots is equally likely; shard sizes differ by one row at most. Rows are dealt
     by a hash of all their columns, which a repeated task computes again. Rows that are equal in every column
     meet in one bucket, are numbered there and go their own ways from then on; nulls count as values; an empty table gives an empty result. Columns of
-    ``rows`` named ``shard`` or ``slot`` are replaced. The matrix, sent to all executors, has buckets x shards
-    numbers."""
+    ``rows`` named ``shard`` or ``slot`` are replaced. The matrix has buckets x shards numbers; a large one is joined by
+    shuffling."""
     spark = rows.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
@@ -102,7 +105,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: in
     local = Window.partitionBy("bucket").orderBy(F.xxhash64("key", F.lit("local")), "key")
     blocks = max(1, buckets // shards)
     sent = (numbered.withColumn("rank", F.row_number().over(local))
-            .join(F.broadcast(cuts), "bucket")
+            .join(small_side(cuts, MOST_NUMBERS // shards), "bucket")
             .select("row", "key", F.size(F.filter("cuts", lambda c: c < F.col("rank"))).alias("shard"),
                     F.pmod(F.xxhash64("key", F.lit("block")), F.lit(blocks)).cast("int").alias("block")))
     # Each shard is permuted in blocks; a block starts after the rows of the blocks before it.
@@ -111,7 +114,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: in
               .select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
     again = Window.partitionBy("shard", "block").orderBy(F.xxhash64("key", F.lit("slot")), "key")
     return (sent.withColumn("place", F.row_number().over(again))
-            .join(F.broadcast(starts), ["shard", "block"])
+            .join(small_side(starts, MOST_NUMBERS // 3), ["shard", "block"])
             .select("row.*", "shard", (F.col("first") + F.col("place") - 1).alias("slot")))
 
 

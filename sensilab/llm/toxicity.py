@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensilab.llm.native import stored
+from sensilab.llm.native import packed, stored
 from sensilab.session import table
 
 #: Common words of each kind in English, German, French and Spanish.
@@ -215,8 +215,8 @@ def fitted(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list[f
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.7) -> DataFrame:
     """``docs`` without those that score ``limit`` or more; columns stay as they are."""
-    scored = toxicity_scores(docs, fitted(docs, labels))
-    return scored.where(F.col("toxicity") < limit).select(*[scored[c] for c in docs.columns])
+    scored = toxicity_scores(packed(docs).withColumn("text", F.col("row.text")), fitted(docs, labels))
+    return scored.where(F.col("toxicity") < limit).select("row.*")
 
 
 def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def texts() -> list[str | None]:
 @pytest.mark.parametrize("small", [False, True])
 def test_near_copies_equal_brute_force(spark, texts, monkeypatch, small):
     if small:  # long lists and large groups already at these few rows
-        for name, value in {"LONG_LIST": 6, "BY_SKETCH": 8, "BY_SET": 8, "PIVOTS": 2, "BROADCAST_ROWS": 5}.items():
+        for name, value in {"BY_SKETCH": 8, "BY_SET": 8, "PIVOTS": 2, "BROADCAST_ROWS": 5}.items():
             monkeypatch.setattr(bottom_sketches, name, value)
     docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], "doc_id long, text string, key string, grp int")
     for percent, width in ((80, 5), (85, 3)):
@@ -75,8 +75,8 @@ def test_rows_without_id_and_repeated_rows(spark):
 def test_sketches_estimate_similarity():
     one = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 4000).astype(np.uint64))
     for share in (0.95, 0.5):
-        other = np.unique(np.concatenate((one[np.random.default_rng(2).random(len(one)) < share], one[:0])))
-        bodies = [x[:bottom_sketches.SKETCH].tobytes() for x in (one, other)]
+        other = one[np.random.default_rng(2).random(len(one)) < share]
+        bodies = [bottom_sketches.sketch(x) for x in (one, other)]
         assert bottom_sketches.by_sketch(share - 0.2)(bodies)[0, 1] and not bottom_sketches.by_sketch(min(share + 0.25, 1.01))(bodies)[0, 1]
 
 

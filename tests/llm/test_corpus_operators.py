@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensilab.llm import (decontamination, fingerprints, html_text, language, mixing, near_duplicates, personal_data, quality,
-                          sharding, toxicity)
+import corpus_pipeline
+from sensilab.llm import (decontamination, fingerprints, html_text, language, mixing, native, near_duplicates, personal_data,
+                          quality, sharding, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, copy string"
 ODD = [None, "", "   \n ", "!?", "word", "word", "\U0001F600 é", "x" * 50_000]
@@ -291,3 +292,69 @@ def test_weak_labels_add_numbers_in_context(spark):
     hidden = spark.createDataFrame([("tel 12 and 34",)], "t string").select(personal_data.redact(
         F.col("t"), F.expr("array(named_struct('start', 4, 'end', 6), named_struct('start', 11, 'end', 13))"))).first()[0]
     assert hidden == "tel *** and ***"
+
+
+def test_extra_columns_keep_their_values(spark):
+    """Names that operators might use for columns of their own."""
+    names = ("toxicity of_id of_digest bad_id bad_digest hit_id digest spans n stays limits of key key_ found found_ rate label grp "
+             "window bucket place row_ unread root held_out").split()
+    texts = [*ODD, prose(1, 60), prose(1, 60) + " end", prose(2, 60), prose(2, 60), "You stupid idiot, you are trash. " * 3]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string").withColumns(
+        {name: F.lit(f"own {name}") for name in names})
+    bench = spark.createDataFrame([(1, prose(2, 60))], "item_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    results = {"toxic": toxicity.remove_toxic(docs, labels), "near": near_duplicates.keep_one_of_each(docs),
+               "benchmark": decontamination.remove_contaminated(docs, bench), "spans": decontamination.remove_spans(docs, bench),
+               "quality": quality.classify_quality(docs, docs), "language": language.identify_languages(docs, None),
+               "mixing": mixing.mix_sources(docs).withColumn("rate", F.lit("own rate")), "shards": sharding.shuffle_into_shards(docs, 2)}
+    for operator, result in results.items():
+        rows = result.collect()
+        assert rows and result.columns[:len(docs.columns)] == docs.columns or operator == "mixing"
+        assert all(r[name] == f"own {name}" for r in rows for name in names), operator
+    assert {r["doc_id"] for r in results["toxic"].collect()} == set(range(len(texts) - 1))
+    assert {r["doc_id"] for r in results["benchmark"].collect()} == set(range(len(texts))) - {10, 11}
+
+
+def test_every_language_is_learned(spark):
+    """Invented languages, each with syllables of its own."""
+    rng = random.Random(8)
+    syllables = ["".join(rng.choices("bdfgklmnprstvz", k=1) + rng.choices("aeiou", k=1) + rng.choices("bdfgklmnprstvz", k=1)) for _ in range(720)]
+    texts, langs = [], []
+    for i in range(120 * 8):
+        langs.append(f"x{i % 120}")
+        texts.append(" ".join("".join(rng.choices(syllables[i % 120 * 6:i % 120 * 6 + 6], k=2)) for _ in range(30)))
+    docs = documents(spark, texts, lang=langs)
+    rows = language.identify_languages(docs, language.learn_languages(docs.where("doc_id < 720"))).where("doc_id >= 720").collect()
+    assert len({r["lang_pred"] for r in rows}) == 120 and np.mean([r["lang_pred"] == langs[r["doc_id"]] for r in rows]) > 0.9
+
+
+def test_intermediate_tables_are_deleted(spark):
+    made = []
+
+    def make():
+        made.append(native.stored(spark.range(5), "test-inner"))
+        return made[0].where("id > 2")
+
+    assert native.stored_alone(make, "test-outer").count() == 2
+    with pytest.raises(Exception):
+        spark.read.parquet(native._folders[made[0]])
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    """Odd rows, copies, a benchmark passage and labelled texts through all stages."""
+    texts = ODD + [prose(i, 60) for i in range(40)] + [prose(3, 60), prose(4, 60) + " end", prose(700, 30)]
+    documents(spark, texts).union(documents(spark, texts).limit(12)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, prose(700, 30)), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(9, 0, 1), (10, 0, 1)], "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    stages = {}
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = native.stored(stage(spark, docs, str(tmp_path)), name)
+        stages[name] = [r["doc_id"] for r in docs.collect()]
+    first = {t: i for i, t in reversed([*enumerate(texts)])}
+    distinct = {i for t, i in first.items() if t is not None and i != 49}
+    assert len(stages["toxicity"]) == len(texts) + 12
+    assert {i for i in stages["near_duplicates"] if texts[i] is not None} == distinct
+    assert sorted(set(stages["near_duplicates"]) - set(stages["decontamination"])) == [50]
+    assert set(stages["mixing"]) <= set(stages["decontamination"]) and sorted(stages["sharding"]) == sorted(stages["mixing"])
+    assert {"doc_id", "text", "shard", "slot"} <= set(corpus_pipeline.run(spark, str(tmp_path)).columns)
