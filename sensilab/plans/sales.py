@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensilab.functions.columns import trimmed
 from sensilab.operators.ordering import first_rows, row_index
-from sensilab.session import table
+from sensilab.session import materialize, table
 
 # English month names, in calendar order; month text is matched to these ignoring case.
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
@@ -29,8 +29,10 @@ def month_name(col) -> F.Column:
 
 
 def ranked_totals(totals: DataFrame, key: str, amount: str = "AMOUNT") -> DataFrame:
-    """Rank groups by amount descending (nulls last), ties by key ascending (null last)."""
-    ranked = row_index(totals, [(F.col(amount).isNull(), False), (-F.col(amount), False), (F.col(key), True)], name="_r")
+    """Rank groups by amount descending (nulls last), ties by key ascending (null last).
+
+    Totals are written first: summed again in another order, their last digit could change and ranks repeat or skip."""
+    ranked = row_index(materialize(totals), [(F.col(amount).isNull(), False), (-F.col(amount), False), (F.col(key), True)], name="_r")
     return ranked.withColumn("rank", (F.col("_r") + 1).cast("int")).drop("_r")
 
 

@@ -30,9 +30,9 @@ def write_documents(df: DataFrame, path: str, drop: Sequence[str] = ("_id", "_re
 def write_single_file(df: DataFrame, path: str, fmt: str = "parquet", compression: str | None = None) -> str:
     """Write ``df`` as exactly one data file in a new folder; fails if the folder exists.
 
-    A single file is the point of this sink (a hand-off artefact), so the rows pass through one
-    writer task; ``coalesce`` avoids a shuffle before it."""
-    writer = df.coalesce(1).write.mode("errorifexists")
+    A single file is the point of this sink (a hand-off artefact), so one task writes it. The shuffle
+    before it lets the steps that make the rows run in parallel."""
+    writer = df.repartition(1).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.format(fmt).save(path)
