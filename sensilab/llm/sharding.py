@@ -2,8 +2,8 @@
 
 A random permutation of N rows sends a fixed number of rows from every source bucket to every shard.
 Those numbers follow a multivariate hypergeometric distribution. They are drawn first, exactly, as a small
-matrix; then each bucket permutes its rows and cuts them by its row of the matrix, the rows move to
-their shard, and every shard permutes what it got."""
+matrix; then each bucket permutes its rows and cuts them by its row of the matrix, and every shard permutes what it gets.
+Both permutations are calculated row by row, so that the rows themselves move only once."""
 
 from __future__ import annotations
 
@@ -12,11 +12,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensilab.llm.native import inverse_draw, let, small_side, uniform
+from sensilab.llm.native import inverse_draw, let, small_side, stored, uniform
 from sensilab.session import table
 
 #: Tables of up to this many numbers are sent to all executors.
 MOST_NUMBERS = 4_000_000
+#: Rounds of swaps in a permutation. Each one leaves a place where it was with a probability of one half.
+ROUNDS = 48
 
 
 def _hypergeometric(u: Column, good: Column, bad: Column, draws: Column) -> Column:
@@ -83,39 +85,66 @@ def communication_matrix(sizes: DataFrame, buckets: int, shards: int, seed: int)
             .select("m.members.bucket", "m.counts"))
 
 
+def permuted(place: Column, size: Column, *seed: Column) -> Column:
+    """Where a random permutation of 0 to ``size`` - 1 sends ``place``, found for each place on its own.
+
+    In each round a random pivot pairs every place with another one, and a coin for the pair says whether they swap."""
+
+    def swap(x: Column, i: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*seed, i), size) - x, size)
+        return let(other, lambda y: F.when(F.xxhash64(*seed, i, F.greatest(x, y)) < 0, y).otherwise(x))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), place, swap)
+
+
+def _numbered(rows: DataFrame, columns: list[str], parts: int) -> DataFrame:
+    """The ``columns`` of all rows, packed in ``row``, with ``file`` and the row's ``index`` in it.
+
+    A Parquet table is numbered as it lies in its files. Other rows are written first, in the order of a hash of their columns."""
+    relation = rows._jdf.queryExecution().analyzed()
+    packed = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    if relation.nodeName() != "LogicalRelation" or relation.relation().toString().lower() != "parquet":
+        key = F.xxhash64("row")
+        rows, packed = stored(rows.select(packed).repartition(parts, key).sortWithinPartitions(key), "sharding"), F.col("row")
+    place = rows.metadataColumn("_metadata")
+    return rows.select(packed, place["file_path"].alias("file"), place["row_index"].alias("index"))
+
+
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, buckets: int | None = None) -> DataFrame:
     """All ``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard) added.
 
-    Every assignment of rows to slots is equally likely; shard sizes differ by one row at most. Rows are dealt
-    by a hash of all their columns, which a repeated task computes again. Rows that are equal in every column
-    meet in one bucket, are numbered there and go their own ways from then on; nulls count as values; an empty table gives an empty result. Columns of
-    ``rows`` named ``shard`` or ``slot`` are replaced. The matrix has buckets x shards numbers; a large one is joined by
-    shuffling."""
+    Every assignment of rows to slots is equally likely; shard sizes differ by one row at most. Source buckets are runs of
+    consecutive rows of the files of ``rows``, so a repeated task finds the same places again, and equal rows go their own
+    ways. Places are permuted by calculation, before the one exchange that moves the rows. Nulls count as values; an empty table
+    gives an empty result. Columns of ``rows`` named ``shard`` or ``slot`` are replaced. The matrix has buckets x shards
+    numbers; a large one is joined by shuffling."""
     spark = rows.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
-    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    keyed = packed.withColumn("key", F.xxhash64(F.lit(seed), "row")).withColumn(
-        "bucket", F.pmod("key", F.lit(buckets)).cast("int"))
-    matrix = communication_matrix(keyed.groupBy("bucket").agg(F.count("*").alias("n")), buckets, shards, seed)
-    cuts = matrix.select("bucket", F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda j: F.aggregate(
-        F.slice("counts", 1, j), F.lit(0).cast("long"), lambda a, x: a + x)).alias("cuts"))
-    equal = Window.partitionBy("bucket").orderBy("key")
-    numbered = keyed.withColumn("key", F.xxhash64("key", F.row_number().over(equal) - F.rank().over(equal)))
-    local = Window.partitionBy("bucket").orderBy(F.xxhash64("key", F.lit("local")), "key")
-    blocks = max(1, buckets // shards)
-    sent = (numbered.withColumn("rank", F.row_number().over(local))
-            .join(small_side(cuts, MOST_NUMBERS // shards), "bucket")
-            .select("row", "key", F.size(F.filter("cuts", lambda c: c < F.col("rank"))).alias("shard"),
-                    F.pmod(F.xxhash64("key", F.lit("block")), F.lit(blocks)).cast("int").alias("block")))
-    # Each shard is permuted in blocks; a block starts after the rows of the blocks before it.
-    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sent.groupBy("shard", "block").agg(F.count("*").alias("n"))
-              .select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
-    again = Window.partitionBy("shard", "block").orderBy(F.xxhash64("key", F.lit("slot")), "key")
-    return (sent.withColumn("place", F.row_number().over(again))
-            .join(small_side(starts, MOST_NUMBERS // 3), ["shard", "block"])
-            .select("row.*", "shard", (F.col("first") + F.col("place") - 1).alias("slot")))
+    numbered = _numbered(rows, [c for c in rows.columns if c.lower() not in ("shard", "slot")], buckets)
+    files = numbered.groupBy("file").agg(F.count("*").alias("n"))
+    total = files.agg(F.sum("n")).first()[0] or 0
+    width = max(1, math.ceil(total / buckets))
+    sizes = spark.range(math.ceil(total / width)).select(
+        F.col("id").alias("bucket"), F.least(F.lit(width), total - F.col("id") * width).alias("n"))
+    # A bucket's rows go to shard after shard. ``shift`` turns a rank in the bucket into a place among all rows of the shard.
+    sent = Window.partitionBy("bucket").orderBy("shard")
+    arrived = Window.partitionBy("shard").orderBy("bucket")
+    routes = (communication_matrix(sizes, buckets, shards, seed).select("bucket", F.posexplode("counts").alias("shard", "n"))
+              .withColumn("end", F.sum("n").over(sent)).withColumn("shift", F.sum("n").over(arrived) - F.col("end"))
+              .groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("end", "shard", "shift"))).alias("routes")))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
+    starts = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("index")
+    rank = permuted(F.pmod(place, F.lit(width)), F.least(F.lit(width), total - F.col("bucket") * width), F.lit(seed), F.col("bucket"))
+    size = F.lit(total // shards) + F.when(F.col("route.shard") < total % shards, 1).otherwise(0)
+    slot = permuted(F.col("rank") + F.col("route.shift"), size, F.lit(seed), F.lit("slot"), F.col("route.shard"))
+    return (numbered.join(small_side(starts, MOST_NUMBERS), "file")
+            .withColumn("bucket", F.floor(place / width)).withColumn("rank", rank)
+            .join(small_side(routes, MOST_NUMBERS // shards), "bucket")
+            .withColumn("route", F.filter("routes", lambda r: r["end"] > F.col("rank"))[0])
+            .select("row", "route.shard", slot.alias("slot"))
+            .repartition("shard", F.pmod("slot", F.lit(max(1, buckets // shards))))
+            .sortWithinPartitions("shard", "slot").select("row.*", "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -63,6 +63,30 @@ def test_communication_matrix_has_hypergeometric_margins(spark):
     assert abs(first.mean() - 10) < 2 and 2 < first.var() < 16
 
 
+def test_calculated_permutations_are_uniform(spark):
+    drawn = (spark.range(3000).withColumnRenamed("id", "seed").withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(6).cast("long"))))
+             .select("seed", "place", sharding.permuted(F.col("place"), F.lit(7).cast("long"), F.col("seed")).alias("to"))
+             .toPandas().pivot(index="seed", columns="place", values="to").to_numpy())
+    assert (np.sort(drawn, axis=1) == np.arange(7)).all()
+    for first, second in ((0, 1), (2, 6)):
+        pairs = np.bincount(drawn[:, first] * 7 + drawn[:, second], minlength=49)
+        expected = 3000 / 42  # 42 ordered pairs of different places
+        assert ((pairs[pairs > 0] - expected) ** 2 / expected).sum() < 80 and (pairs > 0).sum() == 42
+
+
+def test_a_table_of_several_files_is_dealt_as_it_lies(spark, tmp_path):
+    docs = documents(spark, [prose(i, 5) for i in range(500)])
+    docs.repartition(6).write.parquet(str(tmp_path / "docs"))
+    lying = spark.read.parquet(str(tmp_path / "docs"))
+    dealt = sharding.shuffle_into_shards(lying, 3)
+    rows = {(r["doc_id"], r["text"], r["shard"], r["slot"]) for r in dealt.collect()}
+    assert {(i, t) for i, t, _, _ in rows} == {(i, prose(i, 5)) for i in range(500)}
+    assert {(k, s) for _, _, k, s in rows} == {(k, s) for k in range(3) for s in range(167 if k < 2 else 166)}
+    assert rows == {(r["doc_id"], r["text"], r["shard"], r["slot"]) for r in sharding.shuffle_into_shards(lying, 3).collect()}
+    few = sharding.shuffle_into_shards(lying.where("doc_id < 20"), 3).collect()
+    assert sorted((r["shard"], r["slot"]) for r in few) == [(k, s) for k in range(3) for s in range(7 if k < 2 else 6)]
+
+
 def test_mixing_follows_the_weights(spark):
     docs = documents(spark, ["t"] * 4000, source=["big"] * 3000 + ["small"] * 900 + [None] * 100)
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), (None, 2.0)], "source string, weight double")
