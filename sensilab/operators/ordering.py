@@ -9,12 +9,17 @@ prefix-scanned and joined back, which turns the local result into the global one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensilab.session import materialize
+
 _BUCKET, _PLACE = "_bucket", "_place"
+#: Digits by which keys are counted at a time; three hexadecimal ones give 4,096 counts at most.
+DIGITS = 3
 
 
 def _col(c) -> Column:
@@ -205,15 +210,46 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     return grouped.select(*by, "n", *cols)
 
 
+def _cut_limit(keys: DataFrame, fraction: float) -> tuple[int, str, int, int]:
+    """Where the smallest ``fraction`` of the texts ``_cut_key`` ends: (length, start, n, taken).
+
+    ``n`` texts begin with the same ``length`` digits, ``start``, and ``taken`` of them belong to the fraction. Texts are counted
+    by their first digits, then those at the limit by more digits, until all at the limit are taken or equal."""
+    start, taken = "", None
+    while True:
+        length = len(start) + DIGITS
+        counts = sorted(keys.where(F.col("_cut_key").startswith(start)).groupBy(F.substring("_cut_key", 1, length)).count().collect())
+        if taken is None:
+            total = sum(n for _, n in counts)
+            taken = min(total, math.ceil(fraction * total))
+            if taken == 0:
+                return length, "", 0, 0
+        for start, n in counts:
+            if taken <= n:
+                break
+            taken -= n
+        if taken == n or len(start) < length:
+            return length, start, n, taken
+
+
 def exact_size_cut(df: DataFrame, key: Column | str, fraction: float, name: str = "split",
                    first: str = "test", rest: str = "train") -> DataFrame:
     """Label exactly ceil(fraction * n) rows with the smallest ``key`` as ``first``, the rest as
-    ``rest``. Rows with equal keys are interchangeable."""
-    ranked = row_index(df.withColumn("_cut_key", _col(key)), ["_cut_key"], name="_cut_i")
-    total = df.agg(F.count(F.lit(1)).alias("_cut_n"))
-    out = ranked.crossJoin(F.broadcast(total))
-    limit = F.ceil(F.lit(float(fraction)) * F.col("_cut_n"))
-    return out.withColumn(name, F.when(F.col("_cut_i") < limit, F.lit(first)).otherwise(F.lit(rest))).drop("_cut_key", "_cut_i", "_cut_n")
+    ``rest``. Rows with equal keys are interchangeable; null keys come first.
+
+    Keys are texts of digits, such as hashes in hexadecimal form. The limit is found by counting keys, so rows are neither
+    sorted nor moved. Only where some of several rows with one key are taken, those rows are numbered."""
+    keyed = df.withColumn("_cut_key", F.coalesce(_col(key), F.lit("")))
+    length, limit, n, taken = _cut_limit(materialize(keyed.select("_cut_key")), fraction)
+    start = F.substring("_cut_key", 1, length)
+
+    def labelled(rows: DataFrame, chosen: Column) -> DataFrame:
+        return rows.withColumn(name, F.when(chosen, F.lit(first)).otherwise(F.lit(rest))).drop("_cut_key", "_cut_i")
+
+    if taken == n:
+        return labelled(keyed, (start <= limit) & F.lit(n > 0))
+    equal = row_index(keyed.where(start == limit), ["_cut_key"], name="_cut_i")
+    return labelled(keyed.where(start != limit), start < limit).unionByName(labelled(equal, F.col("_cut_i") < taken))
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column], pos: str = "pos") -> DataFrame:

@@ -12,7 +12,7 @@ from sensilab.models.network import Layer, NetworkSpec
 from sensilab.plans.vibration import AXES, WINDOW_SIZE, array_spectra, count_windows, scaled_examples, window_spectra
 from sensilab.session import materialize, run_folder, table
 from sensilab.streaming.sources import run_to_end, table_stream
-from sensilab.streaming.windows import VIBRATION_SCHEMA, stream_windows
+from sensilab.streaming.windows import VIBRATION_SCHEMA, keyed_state, stream_windows
 
 # 3000 scaled spectrum values in, 3000 and 50 ReLU units, one sigmoid output (1 = healthy);
 # plain SGD with learning rate 0.01 and gradient norm clipped at 1, 150 epochs of batches of 72.
@@ -102,7 +102,8 @@ def vibration_health_stream(spark: SparkSession, table_dir: str, out: str | None
         events = status_events(window_scores(net, scaled_examples(window_spectra(windows))))
         events.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
 
-    query = (stream_windows(points).writeStream.foreachBatch(publish).option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
+    with keyed_state(spark):
+        query = (stream_windows(points).writeStream.foreachBatch(publish).option("checkpointLocation", f"{out}/checkpoint")
+                 .trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.parquet(f"{out}/events").drop("batch")

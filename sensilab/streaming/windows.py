@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from sensilab.plans.vibration import WINDOW_SIZE
 from sensilab.session import run_folder
@@ -15,79 +16,78 @@ from sensilab.streaming.sources import run_to_end, table_stream
 
 VIBRATION_SCHEMA = "device_id string, seq bigint, ts timestamp, x double, y double, z double"
 WINDOW_SCHEMA = "device_id string, window_id bigint, pos int, seq bigint, x double, y double, z double"
-STATE_SCHEMA = ("next_window bigint, seq array<bigint>, x array<double>, y array<double>, z array<double>, "
-                "done_lo array<bigint>, done_hi array<bigint>")
-
-
-def _merge_intervals(lo: np.ndarray, hi: np.ndarray, seqs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Union of closed intervals [lo, hi] and the integer points ``seqs``, as sorted disjoint
-    intervals with adjacent ones joined."""
-    seqs = np.unique(seqs)
-    if seqs.size:
-        breaks = np.nonzero(np.diff(seqs) != 1)[0]
-        starts = np.concatenate([[seqs[0]], seqs[breaks + 1]])
-        ends = np.concatenate([seqs[breaks], [seqs[-1]]])
-        lo, hi = np.concatenate([lo, starts]), np.concatenate([hi, ends])
-    if lo.size == 0:
-        return lo.astype(np.int64), hi.astype(np.int64)
-    order = np.argsort(lo, kind="stable")
-    lo, hi = lo[order], hi[order]
-    out_lo, out_hi = [int(lo[0])], [int(hi[0])]
-    for a, b in zip(lo[1:], hi[1:]):
-        if a <= out_hi[-1] + 1:
-            out_hi[-1] = max(out_hi[-1], int(b))
-        else:
-            out_lo.append(int(a))
-            out_hi.append(int(b))
-    return np.asarray(out_lo, dtype=np.int64), np.asarray(out_hi, dtype=np.int64)
-
-
-def window_emitter(size: int = WINDOW_SIZE):
-    """State function for ``applyInPandasWithState``: merge the device's new points into its
-    buffer (each seq once), emit every full window of the ``size`` lowest seqs and keep the rest.
-
-    The state also records every emitted seq as a list of intervals (compact while seqs are
-    mostly consecutive), so a re-sent point arriving after its window was emitted is recognised
-    exactly and never emitted twice, with no watermark that could drop late points."""
-
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        if state.exists:
-            next_window, seq, x, y, z, done_lo, done_hi = state.get
-            buf = pd.DataFrame({"seq": np.asarray(seq, dtype=np.int64), "x": np.asarray(x, dtype=float),
-                                "y": np.asarray(y, dtype=float), "z": np.asarray(z, dtype=float)})
-            done_lo, done_hi = np.asarray(done_lo, dtype=np.int64), np.asarray(done_hi, dtype=np.int64)
-        else:
-            next_window = 0
-            buf = pd.DataFrame({"seq": np.zeros(0, dtype=np.int64), "x": np.zeros(0), "y": np.zeros(0), "z": np.zeros(0)})
-            done_lo, done_hi = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        new = [b[["seq", "x", "y", "z"]] for b in batches if len(b)]
-        points = pd.concat([buf] + new, ignore_index=True).drop_duplicates("seq")
-        if done_lo.size:
-            s = points["seq"].to_numpy(dtype=np.int64)
-            at = np.searchsorted(done_lo, s, side="right") - 1
-            emitted = (at >= 0) & (s <= done_hi[np.maximum(at, 0)])
-            points = points[~emitted]
-        points = points.sort_values("seq", kind="stable")
-        full = len(points) // size
-        out = points.iloc[: full * size]
-        rest = points.iloc[full * size:]
-        done_lo, done_hi = _merge_intervals(done_lo, done_hi, out["seq"].to_numpy(dtype=np.int64))
-        state.update((int(next_window + full), rest["seq"].tolist(), rest["x"].tolist(), rest["y"].tolist(), rest["z"].tolist(),
-                      done_lo.tolist(), done_hi.tolist()))
-        if full:
-            idx = np.arange(full * size)
-            yield pd.DataFrame({"device_id": device, "window_id": next_window + idx // size, "pos": (idx % size).astype(np.int32),
-                                "seq": out["seq"].to_numpy(), "x": out["x"].to_numpy(), "y": out["y"].to_numpy(),
-                                "z": out["z"].to_numpy()})
-
-    return emit
+POINT = np.dtype([("seq", np.int64), ("x", float), ("y", float), ("z", float)])
+#: Consecutive seqs whose arrival is recorded in one entry of the state, a bit for each.
+BLOCK = 4096
+
+
+class CountWindows(StatefulProcessor):
+    """Emit every full window of a device's ``size`` lowest waiting seqs, each seq once.
+
+    The state of a device has three parts, so that a batch reads and writes only what its points touch. ``waiting`` lists the
+    points of no window yet; new ones are appended, and the list is read only when a window is full. ``seen`` records all seqs
+    that have arrived, block by block, so a re-sent point is recognised however late it comes. ``progress`` holds two counts."""
+
+    def __init__(self, size: int = WINDOW_SIZE):
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.progress = handle.getValueState("progress", "next_window bigint, waiting bigint")
+        self.waiting = handle.getListState("waiting", "points binary")
+        self.seen = handle.getMapState("seen", "block bigint", "arrived binary")
+
+    def _first_arrivals(self, points: np.ndarray) -> np.ndarray:
+        """The points whose seq hasn't arrived before, in order of seq."""
+        points = points[np.unique(points["seq"], return_index=True)[1]]
+        blocks, places = np.divmod(points["seq"], BLOCK)
+        fresh = np.ones(len(points), bool)
+        for block in np.unique(blocks):
+            here = np.flatnonzero(blocks == block)
+            known = self.seen.getValue((int(block),)) if self.seen.containsKey((int(block),)) else None
+            arrived = np.unpackbits(np.frombuffer(known[0], np.uint8)) if known else np.zeros(BLOCK, np.uint8)
+            fresh[here] = arrived[places[here]] == 0
+            if fresh[here].any():
+                arrived[places[here]] = 1
+                self.seen.updateValue((int(block),), (np.packbits(arrived).tobytes(),))
+        return points[fresh]
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batches = [batch[list(POINT.names)].astype(dict(POINT.descr)).to_records(index=False).astype(POINT) for batch in rows]
+        points = self._first_arrivals(np.concatenate(batches))
+        if not len(points):
+            return
+        next_window, waiting = self.progress.get() if self.progress.exists() else (0, 0)
+        full, left = divmod(waiting + len(points), self.size)
+        self.progress.update((int(next_window + full), int(left)))
+        if not full:
+            self.waiting.appendValue((points.tobytes(),))
+            return
+        if waiting:
+            points = np.concatenate([np.frombuffer(old[0], POINT) for old in self.waiting.get()] + [points])
+            points = points[np.argsort(points["seq"])]
+        self.waiting.clear()
+        if left:
+            self.waiting.appendValue((points[-left:].tobytes(),))
+        place = np.arange(full * self.size)
+        yield pd.DataFrame({"device_id": key[0], "window_id": next_window + place // self.size, "pos": (place % self.size).astype(np.int32),
+                            **{name: points[name][:len(place)] for name in POINT.names}})
 
 
 def stream_windows(points: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
-    """Full count windows of a point stream, per device, with checkpointed buffer state."""
-    return points.groupBy("device_id").applyInPandasWithState(
-        window_emitter(size), WINDOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Full count windows of a point stream, per device, with checkpointed state. Start the query within `keyed_state`."""
+    return points.groupBy("device_id").transformWithStateInPandas(CountWindows(size), WINDOW_SCHEMA, "Append", "None")
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which reads and writes single entries."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def vibration_window_stream(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
@@ -100,7 +100,8 @@ def vibration_window_stream(spark: SparkSession, table_dir: str, out: str | None
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/windows/batch={batch_id}")
 
-    query = (stream_windows(points).writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
+    with keyed_state(spark):
+        query = (stream_windows(points).writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
+                 .trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.schema(WINDOW_SCHEMA + ", batch bigint").parquet(f"{out}/windows").drop("batch")

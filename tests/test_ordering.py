@@ -74,6 +74,18 @@ def test_exact_size_cut_with_ties(spark):
     assert test["h"].max() <= got[got["split"] == "train"]["h"].min()
 
 
+def test_exact_size_cut_equals_a_sort(spark):
+    rng = np.random.default_rng(5)
+    keys = [f"{k:016x}" for k in rng.integers(0, 2**62, 700)] + ["00", "000", "0000", "3"] + [None] * 5
+    df = spark.createDataFrame(list(enumerate(keys)), "id long, h string")
+    order = sorted(k or "" for k in keys)
+    for fraction in (0.0, 0.004, 0.2, 0.5, 1.0):
+        got = exact_size_cut(df, "h", fraction).collect()
+        assert len(got) == len(keys) == len({r["id"] for r in got}) and list(got[0].asDict()) == ["id", "h", "split"]
+        assert sorted(r["h"] or "" for r in got if r["split"] == "test") == order[:int(np.ceil(fraction * len(keys)))]
+    assert exact_size_cut(df.limit(0), "h", 0.2).count() == 0
+
+
 def test_row_index_with_a_thousand_buckets(spark):
     df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("x"))
     got = sorted((r["x"], r["i"]) for r in row_index(df, ["x"], name="i", buckets=1000).collect())

@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sensilab.plans import devices, vibration
@@ -102,26 +104,58 @@ def test_window_stream_equals_batch_windows(spark, sf001):
     assert streamed.subtract(batch).count() == 0
 
 
+class Entries(dict):
+    """One state variable of a single device, held in memory."""
+
+    def exists(self):
+        return None in self
+
+    def get(self):
+        return self[None] if None in self else []
+
+    def update(self, value):
+        self[None] = value
+
+    def appendValue(self, value):
+        self.setdefault(None, []).append(value)
+
+    def containsKey(self, key):
+        return key in self
+
+    def getValue(self, key):
+        return self[key]
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+
 def test_window_emitter_across_batches():
-    import pandas as pd
-
-    class State:
-        def __init__(self):
-            self.exists, self.get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    emit, state = windows.window_emitter(4), State()
-    first = list(emit(("m",), iter([pd.DataFrame({"seq": [5, 1, 2], "x": [5.0, 1, 2], "y": 0.0, "z": 0.0})]), state))
-    assert first == []
-    second = pd.concat(emit(("m",), iter([pd.DataFrame({"seq": [3, 2, 9, 4, 6], "x": [3.0, 2, 9, 4, 6], "y": 0.0, "z": 0.0})]), state))
-    assert list(second["seq"]) == [1, 2, 3, 4] and list(second["window_id"]) == [0] * 4
-    late = pd.concat(emit(("m",), iter([pd.DataFrame({"seq": [0, 7], "x": [0.0, 7], "y": 0.0, "z": 0.0})]), state))
-    assert list(late["seq"]) == [0, 5, 6, 7] and list(late["window_id"]) == [1] * 4
-    assert state.get[1] == [9] and (state.get[5], state.get[6]) == ([0], [7])
-    resent = list(emit(("m",), iter([pd.DataFrame({"seq": [3, 10, 11], "x": [3.0, 10, 11], "y": 0.0, "z": 0.0})]), state))
-    assert resent == [] and state.get[1] == [9, 10, 11]
+    class Handle:
+        def getValueState(self, *_):
+            return Entries()
+
+        getListState = getMapState = getValueState
+
+    windows_of_four = windows.CountWindows(4)
+    windows_of_four.init(Handle())
+
+    def emit(*seqs):
+        batch = pd.DataFrame({"seq": seqs, "x": [float(s) for s in seqs], "y": 0.0, "z": 0.0})
+        return list(windows_of_four.handleInputRows(("m",), iter([batch]), None))
+
+    def waiting():
+        return sorted(int(s) for points, in windows_of_four.waiting.get() for s in np.frombuffer(points, windows.POINT)["seq"])
+
+    assert emit(5, 1, 2) == []
+    second, = emit(3, 2, 9, 4, 6)
+    assert list(second["seq"]) == list(second["x"]) == [1, 2, 3, 4] and list(second["window_id"]) == [0] * 4
+    late, = emit(0, 7)
+    assert list(late["seq"]) == [0, 5, 6, 7] and list(late["window_id"]) == [1] * 4 and list(late["pos"]) == [0, 1, 2, 3]
+    assert waiting() == [9]
+    assert emit(3, 10, 11) == [] and waiting() == [9, 10, 11]
+    assert emit(10, 0, 7) == [] and waiting() == [9, 10, 11]
+    far, = emit(-1, 5000, 9000, 8, 5000)
+    assert list(far["seq"]) == [-1, 8, 9, 10] and waiting() == [11, 5000, 9000]
 
 
 def test_streams_read_folders_and_empty_tables(spark, sf001):
