@@ -8,9 +8,9 @@ A signal of N samples is transformed without ever gathering it into one task:
 * Bluestein's chirp-z identity turns a DFT of any length N into a cyclic convolution of a
   power-of-two length M >= 2N - 1, which the four-step FFT computes.
 
-Signals are rows ``(keys..., n, v)``; the result is rows ``(keys..., k, re, im)`` with
-X[k] = sum_n v[n] exp(-2 pi i k n / N), unnormalised. Several signals (keys) are transformed in
-the same passes. NumPy FFTs run inside Arrow batches on executors.
+Signals that are sampled together, such as the axes of a sensor, are columns of the same rows
+``(keys..., n, values...)``. They share every shuffle and the transform of the chirp, which depends
+on the length alone. NumPy FFTs run inside Arrow batches on executors.
 """
 
 from __future__ import annotations
@@ -19,55 +19,70 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+# Values that are transformed at a time in a Python worker.
+BLOCK_VALUES = 1 << 20
 
-def _fft_rows(key_names: list[str], inverse: bool):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lengths = pdf["_len"].to_numpy(dtype=np.int64)
-            frames = []
-            for size in np.unique(lengths):
-                rows = np.nonzero(lengths == size)[0]
-                buf = np.zeros((len(rows), int(size)), dtype=complex)
-                for j, i in enumerate(rows):
-                    pos = np.asarray(pdf["_pos"].iat[i], dtype=np.int64)
-                    buf[j, pos] = np.asarray(pdf["_re"].iat[i], dtype=float) + 1j * np.asarray(pdf["_im"].iat[i], dtype=float)
-                out = (np.fft.ifft(buf, axis=1) * size) if inverse else np.fft.fft(buf, axis=1)
-                frame = {k: np.repeat(pdf[k].to_numpy()[rows], size) for k in key_names}
-                frame["_k"] = np.tile(np.arange(size, dtype=np.int64), len(rows))
-                frame["re"] = out.real.ravel()
-                frame["im"] = out.imag.ravel()
-                frames.append(pd.DataFrame(frame))
-            yield pd.concat(frames, ignore_index=True)[key_names + ["_k", "re", "im"]]
-    return run
-
-
-def _small_fft(df: DataFrame, keys: Sequence[str], pos: str, length: Column, inverse: bool = False) -> DataFrame:
-    """FFT of each ``keys`` group, whose values sit at positions ``pos`` of a zero-filled buffer
-    of ``length``. Groups are small by construction (about sqrt of the signal length)."""
+
+def _parts(signals: int) -> list[str]:
+    """Names of the real and imaginary columns of ``signals`` complex signals."""
+    return [f"{part}{i}" for i in range(signals) for part in ("re", "im")]
+
+
+def _transformed(groups: pa.RecordBatch, keys: list[str], signals: int, size: int, inverse: bool) -> pa.RecordBatch:
+    """FFTs of equally long groups, one row for each group and frequency."""
+    points = groups.column("_points")
+    flat = points.flatten()
+    at = pc.list_parent_indices(points).to_numpy() * size + flat.field("p").to_numpy(zero_copy_only=False)
+    owner = pa.array(np.repeat(np.arange(len(groups)), size))
+    columns = [groups.column(key).take(owner) for key in keys] + [pa.array(np.tile(np.arange(size), len(groups)))]
+    for i in range(signals):
+        buffer = np.zeros(len(groups) * size, dtype=complex)
+        buffer.real[at] = flat.field(f"re{i}").to_numpy(zero_copy_only=False)
+        buffer.imag[at] = flat.field(f"im{i}").to_numpy(zero_copy_only=False)
+        rows = buffer.reshape(-1, size)
+        spectrum = (np.fft.ifft(rows, axis=1) * size if inverse else np.fft.fft(rows, axis=1)).ravel()
+        columns += [pa.array(spectrum.real.copy()), pa.array(spectrum.imag.copy())]
+    return pa.RecordBatch.from_arrays(columns, names=[*keys, "_k", *_parts(signals)])
+
+
+def _small_fft(df: DataFrame, keys: Sequence[str], pos: str, length: str, signals: int, inverse: bool) -> DataFrame:
+    """FFTs of each ``keys`` group, whose values sit at positions ``pos`` of zero-filled buffers
+    of ``length``, one of the keys. Groups are small by construction (about sqrt of the signal length)."""
     keys = list(keys)
-    pts = F.collect_list(F.struct(F.col(pos).alias("p"), F.col("re").alias("r"), F.col("im").alias("i")))
-    grouped = df.groupBy(*keys).agg(pts.alias("_pts"), F.first(length).alias("_len"))
-    flat = grouped.select(*keys, "_len", F.transform("_pts", lambda s: s["p"]).alias("_pos"),
-                          F.transform("_pts", lambda s: s["r"]).alias("_re"), F.transform("_pts", lambda s: s["i"]).alias("_im"))
-    schema = StructType([df.schema[k] for k in keys] + [StructField("_k", LongType()), StructField("re", DoubleType()),
-                                                         StructField("im", DoubleType())])
-    return flat.mapInPandas(_fft_rows(keys, inverse), schema)
+    points = F.collect_list(F.struct(F.col(pos).alias("p"), *_parts(signals)))
+
+    def run(batches):
+        for batch in batches:
+            sizes = batch.column(length).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                rows, step = np.flatnonzero(sizes == size), max(1, BLOCK_VALUES // size)
+                for start in range(0, len(rows), step):
+                    yield _transformed(batch.take(pa.array(rows[start:start + step])), keys, signals, size, inverse)
+
+    schema = StructType([df.schema[k] for k in keys] + [StructField("_k", LongType())]
+                        + [StructField(name, DoubleType()) for name in _parts(signals)])
+    return df.groupBy(*keys).agg(points.alias("_points")).mapInArrow(run, schema)
 
 
 def _cmul(re1, im1, re2, im2):
     return re1 * re2 - im1 * im2, re1 * im2 + im1 * re2
 
 
-def four_step_fft(df: DataFrame, keys: Sequence[str], size: str, inverse: bool = False) -> DataFrame:
-    """Length-``size`` FFT of each signal (``keys``) of complex rows ``(m, re, im)``; absent m
-    are zeros. ``size`` must be a column holding a power of two per signal. With ``inverse`` the
+def _times(signals: int, re: Column, im: Column) -> list[Column]:
+    """The columns of ``signals`` complex signals, each multiplied by (re, im)."""
+    return [part.alias(f"{name}{i}") for i in range(signals)
+            for name, part in zip(("re", "im"), _cmul(F.col(f"re{i}"), F.col(f"im{i}"), re, im))]
+
+
+def four_step_fft(df: DataFrame, keys: Sequence[str], size: str, signals: int = 1, inverse: bool = False) -> DataFrame:
+    """Length-``size`` FFTs of the complex signals in rows ``(keys..., m, re0, im0, re1, im1, ...)``;
+    absent m are zeros. ``size`` must be a column holding a power of two per key. With ``inverse`` the
     unscaled inverse transform (sum with exp(+2 pi i k m / M)) is computed. ``size`` is kept as a
     column of the result."""
     keys = list(keys)
@@ -76,22 +91,23 @@ def four_step_fft(df: DataFrame, keys: Sequence[str], size: str, inverse: bool =
     staged = df.withColumn("_len1", len1).withColumn("_len2", (F.col(size) / F.col("_len1")).cast("long"))
     staged = staged.withColumn("_m2", F.col("m") % F.col("_len2")).withColumn("_m1", (F.col("m") / F.col("_len2")).cast("long"))
     carry = [size, "_len1", "_len2"]
-    step1 = _small_fft(staged, keys + carry + ["_m2"], "_m1", F.col("_len1"), inverse)
+    step1 = _small_fft(staged, keys + carry + ["_m2"], "_m1", "_len1", signals, inverse)
     angle = F.lit(sign * 2 * math.pi) * ((F.col("_m2") * F.col("_k")) % F.col(size)).cast("double") / F.col(size).cast("double")
-    tre, tim = _cmul(F.col("re"), F.col("im"), F.cos(angle), F.sin(angle))
-    twiddled = step1.select(*keys, *carry, "_m2", F.col("_k").alias("_k1"), tre.alias("re"), tim.alias("im"))
-    step2 = _small_fft(twiddled, keys + carry + ["_k1"], "_m2", F.col("_len2"), inverse)
-    return step2.select(*keys, size, (F.col("_k1") + F.col("_len1") * F.col("_k")).alias("k"), "re", "im")
+    twiddled = step1.select(*keys, *carry, "_m2", F.col("_k").alias("_k1"), *_times(signals, F.cos(angle), F.sin(angle)))
+    step2 = _small_fft(twiddled, keys + carry + ["_k1"], "_m2", "_len2", signals, inverse)
+    return step2.select(*keys, size, (F.col("_k1") + F.col("_len1") * F.col("_k")).alias("k"), *_parts(signals))
 
 
-def dft(signal: DataFrame, keys: Sequence[str], n: str = "n", value: str = "v") -> DataFrame:
-    """Unnormalised forward DFT of every signal: rows ``(keys..., n, v)`` with n = 0..N-1 in each
-    signal give rows ``(keys..., k, re, im)`` for k = 0..N-1 (Bluestein over four-step FFTs)."""
-    keys = list(keys)
-    sizes = signal.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sig_len"))
+def dft_together(samples: DataFrame, keys: Sequence[str], values: Sequence[str], n: str = "n") -> DataFrame:
+    """Unnormalised forward DFTs of signals that are sampled together: rows ``(keys..., n, values...)`` with
+    n = 0..N-1 in each key give rows ``(keys..., k, <value>_re, <value>_im, ...)`` for k = 0..N-1, with
+    X[k] = sum_n v[n] exp(-2 pi i k n / N) (Bluestein over four-step FFTs). ``samples`` is read twice."""
+    keys, signals = list(keys), len(values)
+    sizes = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sig_len"))
     pow2 = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("_sig_len") * 2 - 1, F.lit(2))))).cast("long")
     sizes = sizes.withColumn("_fft_len", pow2)
-    rows = signal.join(sizes, keys).select(*keys, F.col(n).cast("long").alias("_n"), F.col(value).cast("double").alias("_v"), "_sig_len", "_fft_len")
+    rows = samples.join(sizes, keys).select(*keys, F.col(n).cast("long").alias("_n"), "_sig_len", "_fft_len",
+                                            *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)])
 
     def chirp(idx: Column, sign: float):
         # exp(sign * pi i idx^2 / N), with idx^2 reduced modulo 2N before the angle is taken
@@ -99,26 +115,27 @@ def dft(signal: DataFrame, keys: Sequence[str], n: str = "n", value: str = "v")
         return F.cos(ang), F.sin(ang)
 
     cre, cim = chirp(F.col("_n"), -1.0)
-    bre, bim = chirp(F.col("_n"), 1.0)
-
-    def part(name, m, re, im):
-        return F.struct(F.lit(name).alias("_part"), m.alias("m"), re.alias("re"), im.alias("im"))
-
-    # One pass emits the modulated signal a and both halves of the chirp kernel b.
-    parts = F.array(part("a", F.col("_n"), F.col("_v") * cre, F.col("_v") * cim),
-                    part("b", F.col("_n"), bre, bim),
-                    F.when(F.col("_n") > 0, part("b", F.col("_fft_len") - F.col("_n"), bre, bim)))
-    inputs = rows.select(*keys, "_fft_len", F.explode(parts).alias("p")).where(F.col("p").isNotNull()).select(
-        *keys, "_fft_len", "p.*")
-    spectra = four_step_fft(inputs, keys + ["_part"], "_fft_len")
-    pick = lambda name, c: F.max(F.when(F.col("_part") == name, F.col(c)))
-    pairs = spectra.groupBy(*keys, "_fft_len", "k").agg(pick("a", "re").alias("ar"), pick("a", "im").alias("ai"),
-                                                       pick("b", "re").alias("br"), pick("b", "im").alias("bi"))
-    pre, pim = _cmul(F.col("ar"), F.col("ai"), F.col("br"), F.col("bi"))
-    product = pairs.select(*keys, "_fft_len", F.col("k").alias("m"), pre.alias("re"), pim.alias("im"))
-    conv = four_step_fft(product, keys, "_fft_len", inverse=True).join(sizes.select(*keys, "_sig_len"), keys)
-    conv = conv.where(F.col("k") < F.col("_sig_len"))
+
+    # The last signal is the chirp's conjugate, the kernel of the convolution. It also fills the end of the buffer.
+    def point(m: Column, modulated: list[Column]) -> Column:
+        return F.struct(m.alias("m"), *[c.alias(name) for c, name in zip([*modulated, cre, -cim], _parts(signals + 1))])
+
+    front = point(F.col("_n"), [F.col(f"_v{i}") * c for i in range(signals) for c in (cre, cim)])
+    back = point(F.col("_fft_len") - F.col("_n"), [F.lit(0.0)] * (2 * signals))
+    points = F.when(F.col("_n") > 0, F.array(front, back)).otherwise(F.array(front))
+    inputs = rows.select(*keys, "_fft_len", F.inline(points))
+    spectra = four_step_fft(inputs, keys, "_fft_len", signals + 1)
+    product = spectra.select(*keys, "_fft_len", F.col("k").alias("m"),
+                             *_times(signals, F.col(f"re{signals}"), F.col(f"im{signals}")))
+    conv = four_step_fft(product, keys, "_fft_len", signals, inverse=True).join(sizes.select(*keys, "_sig_len"), keys)
     kre, kim = chirp(F.col("k"), -1.0)
     scale = F.col("_fft_len").cast("double")
-    xre, xim = _cmul(F.col("re") / scale, F.col("im") / scale, kre, kim)
-    return conv.select(*keys, "k", xre.alias("re"), xim.alias("im"))
+    names = [f"{v}_{part}" for v in values for part in ("re", "im")]
+    return conv.where(F.col("k") < F.col("_sig_len")).select(
+        *keys, "k", *[c.alias(name) for c, name in zip(_times(signals, kre / scale, kim / scale), names)])
+
+
+def dft(signal: DataFrame, keys: Sequence[str], n: str = "n", value: str = "v") -> DataFrame:
+    """Unnormalised forward DFT of one signal a key: rows ``(keys..., n, v)`` give rows ``(keys..., k, re, im)``."""
+    return dft_together(signal, keys, [value], n).select(
+        *keys, "k", F.col(f"{value}_re").alias("re"), F.col(f"{value}_im").alias("im"))

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensilab.operators.spectral import dft
-from sensilab.plans import vibration
+from sensilab.operators.spectral import dft, dft_together
+from sensilab.plans import shake, vibration
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 4, 7, 64, 997])
@@ -40,6 +40,31 @@ def test_several_signals_in_one_pass(spark):
         assert len(mine) == len(s) and max(abs(mine[k] - ref[k]) for k in mine) < 1e-9
 
 
+def test_signals_sampled_together(spark):
+    rng = np.random.default_rng(5)
+    signals = {"a": rng.normal(size=(1, 3)), "b": rng.normal(size=(300, 3)), "c": np.ones((1025, 3))}
+    rows = [(g, i, *map(float, v)) for g, s in signals.items() for i, v in enumerate(s)]
+    got = dft_together(spark.createDataFrame(rows, "g string, n long, x double, y double, z double"), ["g"], ["x", "y", "z"]).toPandas()
+    for g, s in signals.items():
+        mine = got[got["g"] == g].sort_values("k")
+        assert list(mine["k"]) == list(range(len(s)))
+        for i, axis in enumerate(["x", "y", "z"]):
+            assert np.abs(mine[f"{axis}_re"] + 1j * mine[f"{axis}_im"] - np.fft.fft(s[:, i])).max() < 1e-9 * len(s)
+
+
+def test_motion_features_equal_numpy(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        got = shake.shake_dft_features(spark, f"{data_root}/{folder}").toPandas()
+        motion = shake.motion_table(spark, f"{data_root}/{folder}").toPandas().dropna(subset=["CLASS", "ts", "X", "Y", "Z"])
+        assert len(got) == len(motion) > 0
+        for label, rows in motion.sort_values(["ts", "event_id"]).groupby("CLASS"):
+            mine = got[got["class"] == label].sort_values("id")
+            for axis in "xyz":
+                signal = rows[axis.upper()].to_numpy()
+                error = np.abs(mine[f"{axis}a"] - 1j * mine[f"{axis}b"] - np.fft.fft(signal)).max()
+                assert error < 1e-9 * np.abs(signal).sum()
+
+
 def test_window_spectrum_and_bins(spark):
     rng = np.random.default_rng(3)
     n = 7000
