@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensilab.plans.washer import WASHER_COLUMNS, WASHER_SCHEMA
 from sensilab.session import run_folder
+from sensilab.streaming.merged import MergedTable
 from sensilab.streaming.sources import run_to_end, table_stream
 
 
@@ -27,33 +28,31 @@ def latest_revisions(changes: DataFrame) -> DataFrame:
     return changes.groupBy("_id").agg(F.max_by(record, rank).alias("r")).select("r.*")
 
 
+def washer_target(out: str) -> MergedTable:
+    """The upsert target below ``out``: the latest revision of every document."""
+    return MergedTable(out, WASHER_SCHEMA, "_id", latest_revisions)
+
+
 def washer_feed_upsert(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the washer change feed and keep the latest revision of every document.
 
-    Each micro-batch is reduced to its winning revision per _id and written to a change folder
-    keyed by the batch id (a replayed batch overwrites its own folder, so restarts neither lose
-    nor repeat changes). Records whose _rev has no integer prefix go to a quarantine folder
-    unchanged. The target is read as the latest revision per _id over all change folders; as
-    taking a maximum is idempotent and order-free, the result equals one batch run over the feed.
+    Records whose _rev has no integer prefix go to a quarantine folder unchanged. All others are merged into the target
+    (see :class:`MergedTable`). As taking a maximum is idempotent and order-free, the result equals one batch run over
+    the feed, whatever the batches and restarts.
     """
     out = out or run_folder(spark, "washer_feed_upsert")
     feed = table_stream(spark, table_dir, "washer_docs", WASHER_SCHEMA, max_files_per_trigger)
+    target = washer_target(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_ok", revision_number("_rev").isNotNull()).persist()
         try:
             tagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-            latest_revisions(tagged.where(F.col("_ok")).drop("_ok")).write.mode("overwrite").parquet(
-                f"{out}/changes/batch={batch_id}")
+            target.write(tagged.where(F.col("_ok")).drop("_ok"), batch_id)
         finally:
             tagged.unpersist()
 
     query = (feed.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return read_target(spark, out)
-
-
-def read_target(spark: SparkSession, out: str) -> DataFrame:
-    """The upsert target: latest revision per _id over every change folder written so far."""
-    return latest_revisions(spark.read.schema(WASHER_SCHEMA + ", batch bigint").parquet(f"{out}/changes").drop("batch"))
+    return target.read(spark)
