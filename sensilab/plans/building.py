@@ -3,7 +3,7 @@ gap-fill them per device over time, summarise them and model room occupancy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensilab.functions import hash_key16, item_device, lenient_double, parse_utc_time
@@ -72,6 +72,35 @@ def building_item_devices(spark: SparkSession, table_dir: str) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("m")))).alias("metrics"))
 
 
+def building_sensor_check(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reporting habits of every device and metric, to find sensors that are missing, silent or send unusable values.
+
+    Neighbouring times are compared within a day, then from day to day, so no task gets all times of a busy sensor."""
+    metrics = [*NUMERIC_METRICS, OCCUPANCY]
+    wide = widen_metrics(table(spark, table_dir, "building_log"))
+    reports = F.array(*[F.when(F.col("itemname").contains(m), F.struct(F.lit(m).alias("metric"), F.col(m).isNotNull().alias("usable")))
+                        for m in metrics])
+    rows = wide.select("id", "ts", F.inline(F.filter(reports, lambda r: r.isNotNull())))
+    times = rows.groupBy("id", "metric", "ts").agg(F.count("*").alias("n_rows"), F.count_if("usable").alias("n_usable"))
+    at = F.when(F.col("n_usable") > 0, F.unix_micros("ts"))
+    placed = times.select("id", "metric", "n_rows", "n_usable", at.alias("at"), F.floor(at / 86_400_000_000).alias("day"))
+    in_day = Window.partitionBy("id", "metric", "day").orderBy("at")
+    gap = F.when(F.col("day").isNotNull(), F.col("at") - F.lag("at").over(in_day))
+    days = placed.withColumn("gap", gap).groupBy("id", "metric", "day").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_usable").alias("n_usable"), F.min("at").alias("first"),
+        F.max("at").alias("last"), F.max("gap").alias("gap"))
+    night = F.col("first") - F.lag("last").over(Window.partitionBy("id", "metric").orderBy(F.col("day").asc_nulls_first()))
+    sensors = days.withColumn("night", night).groupBy("id", "metric").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_usable").alias("n_usable"), F.min("first").alias("first"),
+        F.max("last").alias("last"), F.greatest(F.max("gap"), F.max("night")).alias("gap"))
+    expected = wide.select("id").distinct().select("id", F.explode(F.array(*map(F.lit, metrics))).alias("metric"))
+    end = wide.agg(F.unix_micros(F.max("ts")).alias("end"))
+    return expected.join(sensors, ["id", "metric"], "left").crossJoin(F.broadcast(end)).select(
+        "id", "metric", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_usable", F.lit(0)).alias("n_usable"),
+        F.timestamp_micros("first").alias("first_ts"), F.timestamp_micros("last").alias("last_ts"),
+        (F.col("gap") / 1e6).alias("max_gap"), ((F.col("end") - F.col("last")) / 1e6).alias("silence"))
+
+
 def building_room_hours(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hourly climate and occupancy of each room, from the readings as they are, before any gap is filled.
 
@@ -168,6 +197,21 @@ SELECT regexp_extract(itemname, '^[^_]*_(.*)_', 1) AS room, date_trunc('hour', t
 FROM wide WHERE ts IS NOT NULL AND regexp_matches(itemname, '_.*_') GROUP BY 1, 2
 """
 
+BUILDING_SENSOR_CHECK_SQL = FILLED_BUILDING_SQL + """,
+metrics AS (SELECT unnest(['temperature', 'humidity', 'carbonDioxide', 'illuminance', 'pressure', 'Occupancy']) AS metric),
+reports AS (SELECT id, metric, ts, CASE metric WHEN 'temperature' THEN temperature IS NOT NULL WHEN 'humidity' THEN humidity IS NOT NULL
+              WHEN 'carbonDioxide' THEN carbonDioxide IS NOT NULL WHEN 'illuminance' THEN illuminance IS NOT NULL
+              WHEN 'pressure' THEN pressure IS NOT NULL ELSE Occupancy IS NOT NULL END AS usable
+            FROM wide JOIN metrics ON contains(itemname, metric)),
+counts AS (SELECT id, metric, count(*) AS n_rows, count(*) FILTER (WHERE usable) AS n_usable FROM reports GROUP BY id, metric),
+gaps AS (SELECT id, metric, ts, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY id, metric ORDER BY ts) AS gap
+         FROM (SELECT DISTINCT id, metric, ts FROM reports WHERE usable AND ts IS NOT NULL)),
+spans AS (SELECT id, metric, min(ts) AS first_ts, max(ts) AS last_ts, max(gap) / 1e6 AS max_gap FROM gaps GROUP BY id, metric)
+SELECT id, metric, coalesce(n_rows, 0) AS n_rows, coalesce(n_usable, 0) AS n_usable, first_ts, last_ts, max_gap,
+       (epoch_us((SELECT max(ts) FROM wide)) - epoch_us(last_ts)) / 1e6 AS silence
+FROM (SELECT DISTINCT id FROM wide) CROSS JOIN metrics LEFT JOIN counts USING (id, metric) LEFT JOIN spans USING (id, metric)
+"""
+
 OCCUPANCY_TIME_COUNTS_SQL = FILLED_BUILDING_SQL + """
 SELECT Occupancy, count(DISTINCT ts) AS n_times FROM filled WHERE Occupancy IS NOT NULL GROUP BY Occupancy
 """
