@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensilab.llm.components import connected_components
-from sensilab.llm.native import small_side, stored
+from sensilab.llm.native import small_side, stored, stored_alone
 from sensilab.llm.shingles import hash_words, joined
 from sensilab.session import table
 
@@ -239,15 +239,19 @@ def near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     texts = stored(read.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "digest")).alias("one"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch"), F.first("retained").alias("retained")), "texts")
-    families = connected_components(linked(_with_sketches(_lists(texts), texts), by_sketch(percent / 100 - 0.25), _split(texts, percent)))
-    families = stored(families.union(families.select("root", "root").distinct()).select(
-        F.col("member").alias("key"), F.xxhash64("root").alias("grp")), "families")
+
+    def of_sketches() -> DataFrame:
+        lists = _with_sketches(_lists(texts), texts)
+        found = connected_components(linked(lists, by_sketch(percent / 100 - 0.25), _split(texts, percent)))
+        return found.union(found.select("root", "root").distinct()).select(F.col("member").alias("key"), F.xxhash64("root").alias("grp"))
+
+    families = stored_alone(of_sketches, "families")
     wanted = families.join(texts.select("key", "one"), "key").select("grp", "key", F.col("one.doc_id").alias("of_id"), F.col("one.digest").alias("of_digest"))
     members = docs.select("doc_id", "text").join(
         small_side(stored(wanted, "members"), BROADCAST_ROWS),
         F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.unhex(F.md5("text")) == F.col("of_digest"))).select(
         "grp", "key", (1 / BY_SET + F.length("text") / CHARS).alias("weight"), F.col("text").alias("body"))
-    roots = connected_components(linked(members, by_set(percent, width)))
+    roots = stored_alone(lambda: connected_components(linked(members, by_set(percent, width))), "roots")
     classed = texts.select("key", "least_id").join(roots, F.col("key") == F.col("member"), "left").select(
         "key", "least_id", F.coalesce("root", "key").alias("root"))
     least = classed.groupBy("root").agg(F.min("least_id").alias("component_id"))
