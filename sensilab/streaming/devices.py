@@ -48,7 +48,7 @@ def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = N
     return stored_rows(spark, f"{out}/store", ddl(like))
 
 
-def thermostat_alerts(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def thermostat_alerts(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream thermostat status messages into safe or critical alert texts; each event id is
     appended once, whatever the batch boundaries or restarts."""
     out = out or run_folder(spark, "thermostat_alerts")
@@ -107,7 +107,7 @@ def latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("device_id").agg(*[F.max(name).alias(name) for name in ("updated", "temp", "humidity", "place")])
 
 
-def thermostat_status_board(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def thermostat_status_board(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream thermostat messages into a table of the last known state of every thermostat.
 
     Each value is the latest that the thermostat has sent, so a message without a field leaves the value as it was, and

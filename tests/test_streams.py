@@ -8,6 +8,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sensilab.plans import devices, vibration
@@ -189,3 +190,13 @@ def test_motion_ingest_keeps_the_tap_whole_after_a_crash(spark, sf001, monkeypat
     monkeypatch.setattr(device_streams, "insert_new", insert)
     again = device_streams.phone_motion_ingest(spark, sf001, out)
     assert again.count() == spark.read.json(f"{out}/debug").count() == devices.motion_table(spark, sf001).count()
+
+
+@pytest.mark.parametrize("job", [device_streams.thermostat_alerts])
+def test_small_files_share_a_batch(spark, sf001, job):
+    folder, _ = feed_folder(spark, sf001, ["device_events", "vibration_points"], parts=3)
+    together, apart = (run_folder(spark, "test_batches") for _ in range(2))
+    rows = job(spark, folder, together).count()
+    assert rows == job(spark, folder, apart, max_files_per_trigger=1).count() > 0
+    done = [len([n for n in os.listdir(f"{out.removeprefix('file:')}/checkpoint/commits") if n.isdigit()]) for out in (together, apart)]
+    assert done[0] < done[1]
