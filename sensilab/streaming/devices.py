@@ -65,7 +65,7 @@ def thermostat_alerts(spark: SparkSession, table_dir: str, out: str | None = Non
     return stored_rows(spark, f"{out}/alerts", ddl(thermostat_alerts_of(spark.createDataFrame([], DEVICE_EVENT_SCHEMA))))
 
 
-def device_event_archive(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def device_event_archive(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive every distinct message once into a folder partitioned by the UTC day of arrival."""
     out = out or run_folder(spark, "device_event_archive")
     events = table_stream(spark, table_dir, "device_events", DEVICE_EVENT_SCHEMA, max_files_per_trigger)

@@ -33,7 +33,8 @@ def insert_new(batch: DataFrame, store: str, key: str, partition: str) -> DataFr
         parts = [r[0] for r in fresh.select(partition).distinct().collect()]
         existing = stored_rows(spark, store, ddl(batch)).where(F.col(partition).isin(parts)).select(key)
         new = fresh.join(existing, key, "left_anti")
-        new.write.mode("append").partitionBy(partition).parquet(store)
+        # Rows of a partition are brought together, or every task would write a small file to each.
+        new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(store)
         return new
     finally:
         fresh.unpersist()
