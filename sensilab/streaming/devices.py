@@ -14,7 +14,7 @@ from sensilab.streaming.sinks import ddl, insert_new, stored_rows
 from sensilab.streaming.sources import run_to_end, table_stream
 
 
-def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def phone_motion_ingest(spark: SparkSession, table_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream phone accel messages into the flat, labelled motion store.
 
     Each micro-batch is parsed once and fanned out to the store, a JSON debug tap and a
