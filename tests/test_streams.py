@@ -192,7 +192,8 @@ def test_motion_ingest_keeps_the_tap_whole_after_a_crash(spark, sf001, monkeypat
     assert again.count() == spark.read.json(f"{out}/debug").count() == devices.motion_table(spark, sf001).count()
 
 
-@pytest.mark.parametrize("job", [device_streams.thermostat_alerts, device_streams.phone_motion_ingest, device_streams.device_event_archive])
+@pytest.mark.parametrize("job", [device_streams.thermostat_alerts, device_streams.phone_motion_ingest,
+                                 device_streams.device_event_archive, windows.vibration_window_stream])
 def test_small_files_share_a_batch(spark, sf001, job):
     folder, _ = feed_folder(spark, sf001, ["device_events", "vibration_points"], parts=3)
     together, apart = (run_folder(spark, "test_batches") for _ in range(2))
