@@ -40,7 +40,7 @@ def phone_motion_throttle(spark: SparkSession, table_dir: str, out: str | None =
     taken = stored_rows(spark, f"{out}/released", schema).count()
 
     def release(batch: DataFrame, batch_id: int) -> None:
-        before = stored_rows(spark, f"{out}/released", schema).where(F.col("batch") == batch_id - 1)
+        before = stored_rows(spark, f"{out}/released/batch={batch_id - 1}", RELEASED)
         lead = before.agg(F.max(F.col("left") - F.col("place") * gap)).first()[0]
         release_times(batch, gap, lead).write.mode("overwrite").parquet(f"{out}/released/batch={batch_id}")
 

@@ -63,3 +63,12 @@ def test_burst_waits_and_a_restart_goes_on(spark, tmp_path):
     for name in ("4", ".4.crc"):
         shutil.move(f"{commits}/{name}", str(tmp_path / name))
     assert run() == expected(arrivals + more) and batches(spark, out) == [20, 20, 13, 20, 10]
+
+
+def test_a_batch_reads_only_the_batch_before(spark, data_root, monkeypatch):
+    read = []
+    rows = throttle.stored_rows
+    monkeypatch.setattr(throttle, "stored_rows", lambda spark, path, schema: read.append(path) or rows(spark, path, schema))
+    out = run_folder(spark, "test-throttle")
+    throttle.phone_motion_throttle(spark, f"{data_root}/odd", out, messages_per_batch=2500)
+    assert read.count(f"{out}/released") == 2 and f"{out}/released/batch=0" in read
