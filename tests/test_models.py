@@ -120,3 +120,16 @@ def test_capture_health_scores(spark, tmp_path, monkeypatch):
     assert all(found[i]["split"] is None and found[i]["score"] is not None for i in range(50, 60))
     assert {found[i]["split"] for i in range(50)} == {"train", "test"}
     assert np.mean([found[i]["healthy"] == bool(i % 2) for i in range(60)]) > 0.9
+
+
+def test_labels_are_joined_without_gathering_a_class(spark, sf001):
+    from sensilab.plans import shake
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = shake.labelled_motion(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin [_c" in plan and "SortMergeJoin [_c" not in plan
