@@ -133,3 +133,11 @@ def test_labels_are_joined_without_gathering_a_class(spark, sf001):
     finally:
         spark.conf.set(limit, before)
     assert "BroadcastHashJoin [_c" in plan and "SortMergeJoin [_c" not in plan
+
+
+def test_scoring_sends_the_weights_once():
+    from pyspark.cloudpickle import dumps
+
+    spec = NetworkSpec(inputs=300, layers=[Layer(300, "relu"), Layer(1, "sigmoid")], precision="float32")
+    column = network.scorer(network.Network(spec, network.init_weights(spec)))
+    assert len(dumps(column)) < 1.2 * 4 * 300 * 301
