@@ -3,7 +3,10 @@ finite-difference check of the network gradients."""
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +138,22 @@ def test_labels_are_joined_without_gathering_a_class(spark, sf001):
     assert "BroadcastHashJoin [_c" in plan and "SortMergeJoin [_c" not in plan
 
 
+def test_a_worker_holds_its_rows_once_in_the_precision_of_the_network():
+    rng = np.random.default_rng(2)
+    frames = [pd.DataFrame({"x": list(rng.normal(size=(n, 3))), "y": list(rng.normal(size=(n, 1)))}) for n in (1500, 0, 7)]
+    most = []
+
+    def convert(pdf):
+        most.append(len(pdf))
+        return np.vstack(pdf["x"].to_numpy()), np.vstack(pdf["y"].to_numpy())
+
+    x, y, check = network._matrices(iter(frames), convert, "float32")
+    whole = np.vstack(pd.concat(frames)["x"].to_numpy())
+    assert x.dtype == y.dtype == np.float32 and max(most) <= 1000
+    assert (x == whole.astype("float32")).all() and len(y) == 1507 and check == zlib.crc32(whole.tobytes())
+    assert network._matrices(iter([]), convert, "float32") is None
+
+
 def test_scoring_sends_the_weights_once():
     from pyspark.cloudpickle import dumps
 
