@@ -160,3 +160,25 @@ def test_scoring_sends_the_weights_once():
     spec = NetworkSpec(inputs=300, layers=[Layer(300, "relu"), Layer(1, "sigmoid")], precision="float32")
     column = network.scorer(network.Network(spec, network.init_weights(spec)))
     assert len(dumps(column)) < 1.2 * 4 * 300 * 301
+
+
+def test_clusters_come_to_rest_in_few_passes(spark, monkeypatch):
+    from sensilab.operators import clusters
+
+    # Evenly spread rows let k-means creep for many rounds.
+    x = np.random.default_rng(4).random((20_000, 2)) * (1.0, 1.02)
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])).persist()
+    centres = start = np.array([[0.3, 0.45], [0.7, 0.6]])
+    for rounds in range(1, 1000):
+        side = ((x - centres[1]) ** 2).sum(axis=1) < ((x - centres[0]) ** 2).sum(axis=1)
+        moved = np.array([x[~side].mean(axis=0), x[side].mean(axis=0)])
+        if np.allclose(moved, centres, rtol=1e-13, atol=0):
+            break
+        centres = moved
+    passes, measured = [], clusters.distance
+    monkeypatch.setattr(clusters, "distance", lambda *a: passes.append(a) or measured(*a))
+    assert clusters.rest_centres(rows, ["a", "b"], start, 1000, between=2000) == pytest.approx(centres, rel=1e-9)
+    assert len(passes) / 2 < rounds / 3
+    with pytest.raises(RuntimeError):
+        clusters.rest_centres(rows, ["a", "b"], start, 3)
+    rows.unpersist()
