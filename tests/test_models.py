@@ -182,3 +182,18 @@ def test_clusters_come_to_rest_in_few_passes(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         clusters.rest_centres(rows, ["a", "b"], start, 3)
     rows.unpersist()
+
+
+def test_adam_changes_large_weights_in_place():
+    import tracemalloc
+
+    rng = np.random.default_rng(6)
+    w, m, v, g = (rng.random((300, 700)) for _ in range(4))
+    m2, v2 = 0.9 * m + (1 - 0.9) * g, 0.999 * v + (1 - 0.999) * g * g
+    expected = w - 0.01 * (m2 / (1 - 0.9 ** 3)) / (np.sqrt(v2 / (1 - 0.999 ** 3)) + 1e-7)
+    tracemalloc.start()
+    network._adam(w, m, v, g, 0.01, 3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (w == expected).all() and (m == m2).all() and (v == v2).all()
+    assert most < w.nbytes / 4
