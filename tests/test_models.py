@@ -197,3 +197,17 @@ def test_adam_changes_large_weights_in_place():
     tracemalloc.stop()
     assert (w == expected).all() and (m == m2).all() and (v == v2).all()
     assert most < w.nbytes / 4
+
+
+def test_grid_search_trains_on_weighted_readings(spark, tmp_path, monkeypatch):
+    from sensilab.plans import activity
+
+    # Made-up readings: each of 12 positions occurs 50 times, and the two activities differ in x.
+    rows = [(f"s{k % 10}", k, activity.GRID_CLASSES[k % 2], 10 * (k % 2) + k % 3, k % 4, 5) for k in range(600)]
+    df = spark.createDataFrame(rows, "source string, line int, class string, x int, y int, z int")
+    weighted = activity.weighted_readings(df, ["class"]).collect()
+    assert len(weighted) == 12 and {r["weight"] for r in weighted} == {50.0}
+    df.write.parquet(f"{tmp_path}/activity_readings.parquet")
+    for name, values in {"GRID_P": [1.0], "GRID_BINS": [4], "GRID_DEPTH": [2]}.items():
+        monkeypatch.setattr(activity, name, values)
+    assert [tuple(r) for r in activity.activity_gbt_grid_search(spark, str(tmp_path), folds=2).collect()] == [(1.0, 4, 2, 1.0, True, 1.0)]
