@@ -27,6 +27,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 # Values that are transformed at a time in a Python worker.
 BLOCK_VALUES = 1 << 20
+# Bits of a sample's number within its stretch, the part of a signal that meets the signal's length in one task.
+STRETCH_BITS = 14
 
 
 def _parts(signals: int) -> list[str]:
@@ -98,16 +100,22 @@ def four_step_fft(df: DataFrame, keys: Sequence[str], size: str, signals: int =
     return step2.select(*keys, size, (F.col("_k1") + F.col("_len1") * F.col("_k")).alias("k"), *_parts(signals))
 
 
+def with_length(samples: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
+    """``samples`` with the length of their signal, ``_sig_len``. Joined by the keys alone, a long signal would lie in one task."""
+    stretch = lambda at: F.shiftright(at.cast("long"), STRETCH_BITS)
+    sizes = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sig_len"))
+    sizes = sizes.withColumn("_stretch", F.explode(F.sequence(F.lit(0).cast("long"), stretch(F.col("_sig_len") - 1))))
+    return samples.withColumn("_stretch", stretch(F.col(n))).join(sizes, [*keys, "_stretch"]).drop("_stretch")
+
+
 def dft_together(samples: DataFrame, keys: Sequence[str], values: Sequence[str], n: str = "n") -> DataFrame:
     """Unnormalised forward DFTs of signals that are sampled together: rows ``(keys..., n, values...)`` with
     n = 0..N-1 in each key give rows ``(keys..., k, <value>_re, <value>_im, ...)`` for k = 0..N-1, with
     X[k] = sum_n v[n] exp(-2 pi i k n / N) (Bluestein over four-step FFTs). ``samples`` is read twice."""
     keys, signals = list(keys), len(values)
-    sizes = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sig_len"))
     pow2 = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("_sig_len") * 2 - 1, F.lit(2))))).cast("long")
-    sizes = sizes.withColumn("_fft_len", pow2)
-    rows = samples.join(sizes, keys).select(*keys, F.col(n).cast("long").alias("_n"), "_sig_len", "_fft_len",
-                                            *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)])
+    rows = with_length(samples, keys, n).select(*keys, F.col(n).cast("long").alias("_n"), "_sig_len", pow2.alias("_fft_len"),
+                                                *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)])
 
     def chirp(idx: Column, sign: float):
         # exp(sign * pi i idx^2 / N), with idx^2 reduced modulo 2N before the angle is taken
@@ -123,11 +131,12 @@ def dft_together(samples: DataFrame, keys: Sequence[str], values: Sequence[str],
     front = point(F.col("_n"), [F.col(f"_v{i}") * c for i in range(signals) for c in (cre, cim)])
     back = point(F.col("_fft_len") - F.col("_n"), [F.lit(0.0)] * (2 * signals))
     points = F.when(F.col("_n") > 0, F.array(front, back)).otherwise(F.array(front))
-    inputs = rows.select(*keys, "_fft_len", F.inline(points))
-    spectra = four_step_fft(inputs, keys, "_fft_len", signals + 1)
-    product = spectra.select(*keys, "_fft_len", F.col("k").alias("m"),
+    sized = [*keys, "_sig_len"]
+    inputs = rows.select(*sized, "_fft_len", F.inline(points))
+    spectra = four_step_fft(inputs, sized, "_fft_len", signals + 1)
+    product = spectra.select(*sized, "_fft_len", F.col("k").alias("m"),
                              *_times(signals, F.col(f"re{signals}"), F.col(f"im{signals}")))
-    conv = four_step_fft(product, keys, "_fft_len", signals, inverse=True).join(sizes.select(*keys, "_sig_len"), keys)
+    conv = four_step_fft(product, sized, "_fft_len", signals, inverse=True)
     kre, kim = chirp(F.col("k"), -1.0)
     scale = F.col("_fft_len").cast("double")
     names = [f"{v}_{part}" for v in values for part in ("re", "im")]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensilab.operators.spectral import dft, dft_together
+from sensilab.operators.spectral import dft, dft_together, with_length
 from sensilab.plans import shake, vibration
 
 
@@ -84,3 +84,18 @@ def test_window_spectrum_and_bins(spark):
     for k in range(4):
         a = sum(v * math.cos(2 * math.pi * ((k * i) % n) / n) for i, v in enumerate(xs))
         assert bins[k]["a"] == pytest.approx(a, abs=1e-9 * np.abs(xs).sum()) and bins[k]["n"] == n
+
+
+def test_long_signal_is_spread_over_tasks(spark):
+    samples = spark.range(200_000).select(F.lit("a").alias("key"), F.col("id").alias("n"))
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        parts = with_length(samples, ["key"]).groupBy(F.spark_partition_id(), "_sig_len").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["_sig_len"] for r in parts} == {200_000} and sum(r["count"] for r in parts) == 200_000
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 150_000
