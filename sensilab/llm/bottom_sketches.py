@@ -4,8 +4,10 @@ One hash function serves all texts, so similar texts retain mostly the same valu
 retain a value. In each list, the union of two sketches estimates how similar their texts are. Texts that may be similar,
 directly or through others, form a family, and the families are settled by exact Jaccard similarity of the full sets.
 
-Long lists and large families aren't compared pair by pair. Most of their texts are near copies of a few, the pivots, and
-need no comparison with each other. For the others, lists are split by a second value and by size: see `linked`."""
+A common line puts its values into the sketches of many different texts. Such texts go into the lists of further values
+instead, see `_lists`. The long lists and large families that remain aren't compared pair by pair. Most of their texts are
+near copies of a few, the pivots, and need no comparison with each other. For the others, lists are split by a second value
+and by size: see `linked`."""
 
 from __future__ import annotations
 
@@ -14,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensilab.llm.components import connected_components
@@ -22,13 +24,18 @@ from sensilab.llm.native import small_side, stored, stored_alone
 from sensilab.llm.shingles import hash_words, joined
 from sensilab.session import table
 
-#: Values of a sketch, those that go into inverted lists, and the next ones after each by which long lists are split.
-SKETCH, LISTED, NEXT = 64, 8, 3
+#: Values of a sketch, those that go into inverted lists, those searched for rare ones if some of these are common, and the
+#: next ones after each by which long lists are split.
+SKETCH, LISTED, SEARCHED, NEXT = 64, 8, 24, 3
 #: Texts whose pairs a task compares at a time, by sketch and by full set; one task's texts have about so many characters at
 #: most, unless a single one is longer.
 BY_SKETCH, BY_SET, CHARS = 512, 256, 4_000_000
 #: Texts of a large group that every task compares with its own share of the group, on average.
 PIVOTS = 8
+#: Texts that are linked with the same earlier one, so that links form neither long chains nor large stars.
+BRANCHES = 8
+#: Stands for the pivot of texts that are connected already.
+SETTLED = b""
 #: Tables of up to this many short rows are sent to all executors; longer ones are joined by shuffling.
 BROADCAST_ROWS = 200_000
 
@@ -56,7 +63,7 @@ def _sketches(width: int):
             batch["n_shingles"] = [len(x) for x in found]
             batch["key"] = [blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in found]
             batch["sketch"] = [sketch(x) for x in found]
-            batch["retained"] = [x[:LISTED + NEXT].view(np.int64) for x in found]
+            batch["retained"] = [x[:SEARCHED + NEXT].view(np.int64) for x in found]
             yield batch
 
     return run
@@ -123,17 +130,37 @@ def _parts_of(similar: np.ndarray) -> np.ndarray:
 
 
 def _compare(similar: Callable[[pd.Series], np.ndarray]):
-    """Link the texts of each ``part``, a run of rows: each text with the one before it in its component, if any, and with
-    the component's first pivot."""
+    """Link the texts of each ``part``, a run of rows: each text with an earlier one of its component, if any, and with the
+    component's least pivot.
+
+    ``settled`` texts of a group are connected already. One of them stands for all, with ``SETTLED`` as their pivot. Texts
+    without a link are only given for large groups."""
 
     def of(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("key")
-        root = _parts_of(similar(group["body"])) if len(group) > 1 else np.zeros(1, np.int64)
+        settled = group["settled"].to_numpy(bool)
+        if len(group) > 1 and not settled.all():
+            matches = similar(group["body"])
+            matches[np.ix_(settled, settled)] = True
+            root = _parts_of(matches)
+        else:
+            root = np.zeros(len(group), np.int64)
+        keys = group["key"].to_numpy()
+        # The least one, whatever the order of rows, so that all shares of a group name the same.
+        pivots = {}
+        for r, k in sorted(zip(root[group["pivot"]], keys[group["pivot"]]), reverse=True):
+            pivots[r] = k
+        pivots |= dict.fromkeys(root[settled][:1], SETTLED)
+        given = ~settled
+        given[np.flatnonzero(settled)[:1]] = True
+        keys, root = keys[given], root[given]
         order = np.argsort(root, kind="stable")
-        keys, root = group["key"].to_numpy()[order], root[order]
-        before = np.where(np.append(False, root[1:] == root[:-1]), np.roll(keys, 1), None)
-        pivots = {r: k for r, k, p in zip(root[::-1], keys[::-1], group["pivot"].to_numpy()[order][::-1]) if p}
-        return pd.DataFrame({"grp": group["grp"].iloc[0], "key": keys, "near": before, "pivot": [pivots.get(r) for r in root]})
+        keys, root = keys[order], root[order]
+        start = np.searchsorted(root, root)
+        place = np.arange(len(root)) - start
+        near = np.where(place > 0, keys[start + np.maximum(place - 1, 0) // BRANCHES], None)
+        found = pd.DataFrame({"grp": group["grp"].iloc[0], "key": keys, "near": near, "pivot": [pivots.get(r) for r in root]})
+        return found if group["large"].iloc[0] else found[place > 0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, part = [], None
@@ -153,69 +180,100 @@ def _compare(similar: Callable[[pd.Series], np.ndarray]):
 def linked(rows: DataFrame, similar: Callable[[pd.Series], np.ndarray], split: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Links (a, b) that connect the same keys as all pairs of similar rows of one group do.
 
-    ``rows`` has grp, key, weight and body; a task compares rows of a weight of about one. A larger group is cut into shares.
-    A few of its rows, the pivots, are compared with all shares. In a group of near copies, nearly all rows are then
-    connected with the same pivot and need no comparison with each other. Only the rest (grp, key) is compared with the whole
-    group, or within the smaller groups that ``split`` makes of the rest and of all rows that may be similar to it."""
+    ``rows`` has grp, key, weight, body and settled; a task compares rows of a weight of about one. The settled rows of a group
+    are connected by other links. A larger group is cut into shares. A few of its rows, the pivots, are compared with all
+    shares. In a group of near copies, nearly all rows are then connected with the same pivot and need no comparison with each
+    other. Only the rest (grp, key) is compared with the whole group, or within the smaller groups that ``split`` makes of the
+    rest and of all rows that may be similar to it."""
     size = F.ceil(F.sum("weight")).cast("int")
     large = stored(rows.groupBy("grp").agg(size.alias("shares"), F.count("*").alias("n")).where("shares > 1"), "large")
     number = F.xxhash64("key", F.lit("share"))
     sized = rows.join(small_side(large, BROADCAST_ROWS), "grp", "left").select(
-        "grp", "key", "weight", "body", F.coalesce("shares", F.lit(1)).alias("shares"),
+        "grp", "key", "weight", "body", "settled", F.coalesce("shares", F.lit(1)).alias("shares"), F.col("n").isNotNull().alias("large"),
         F.coalesce(F.pmod(F.xxhash64("key"), "n") < PIVOTS, F.lit(False)).alias("pivot"))
     own = F.pmod(number, "shares").cast("int")
     everywhere = F.sequence(F.lit(0), F.col("shares") - 1)
+    columns = ["part", "grp", "key", "large", "pivot", "settled", "body"]
 
     def compared(parts: DataFrame) -> DataFrame:
-        return stored(parts.select("part", "grp", "key", "pivot", "body").repartition("part").sortWithinPartitions("part")
+        return stored(parts.select(columns).repartition("part").sortWithinPartitions("part")
                       .mapInPandas(_compare(similar), "grp long, key binary, near binary, pivot binary"), "compared")
 
     first = compared(sized.withColumn("share", F.explode(F.when(F.col("pivot"), everywhere).otherwise(F.array(own))))
                      .withColumn("part", F.xxhash64("grp", "share")))
     found = first.where("near is not null").select(F.col("key").alias("a"), F.col("near").alias("b"))
-    main = (first.join(small_side(large, BROADCAST_ROWS), "grp").groupBy("grp", "pivot").agg(F.count("*").alias("n"))
-            .groupBy("grp").agg(F.max_by("pivot", F.when(F.col("pivot").isNotNull(), F.col("n"))).alias("main")))
-    rest = stored(first.join(small_side(main, BROADCAST_ROWS), "grp").where(~F.col("pivot").eqNullSafe(F.col("main")) | F.col("main").isNull())
+    in_large = first.join(small_side(large, BROADCAST_ROWS).select("grp"), "grp", "left_semi")
+    # Settled rows are the main part of their group, even if no other row is connected with them.
+    main = (in_large.groupBy("grp", "pivot").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max_by("pivot", F.when(
+        F.col("pivot").isNotNull(), F.struct(F.col("pivot") == F.lit(SETTLED), "n"))).alias("main")))
+    rest = stored(in_large.join(small_side(main, BROADCAST_ROWS), "grp").where(~F.col("pivot").eqNullSafe(F.col("main")) | F.col("main").isNull())
                   .select("grp", "key").distinct(), "rest")
     if rest.isEmpty():
         return found
     if split:
         return found.union(linked(split(rest), similar))
     # The rest of a group is cut into shares as well, and each of them meets each share of the group.
-    left = sized.join(small_side(rest, BROADCAST_ROWS), ["grp", "key"], "left_semi")
+    marked = sized.drop("settled").join(small_side(rest.withColumn("settled", F.lit(False)), BROADCAST_ROWS), ["grp", "key"], "left").withColumn(
+        "settled", F.col("settled").isNull())
+    left = marked.where(~F.col("settled"))
     sizes = left.groupBy("grp").agg(size.alias("rests"))
     again = F.pmod(F.xxhash64("key", F.lit("rest")), "rests").cast("int")
     left = left.join(small_side(sizes, BROADCAST_ROWS), "grp").withColumn("other", F.explode(everywhere)).withColumn("part", F.xxhash64("grp", again, "other"))
-    right = (sized.join(small_side(sizes, BROADCAST_ROWS), "grp").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)))
+    right = (marked.join(small_side(sizes, BROADCAST_ROWS), "grp").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)))
              .withColumn("part", F.xxhash64("grp", "other", own)))
-    columns = ["part", "grp", "key", "pivot", "body"]
     return found.union(compared(left.select(columns).union(right.select(columns))).where("near is not null").select("key", "near"))
 
 
-def _lists(texts: DataFrame) -> DataFrame:
-    """Inverted lists (grp, key) of two texts or more. Lists of the same texts are given once."""
-    lists = texts.select("key", F.explode(F.slice("retained", 1, LISTED)).alias("grp"))
+def _rare_needed(percent: int) -> list[int]:
+    """How many of a text's first 1, 2, ... values must be rare, so that lists of rare values alone miss a similar text as
+    seldom as the lists of the first ``LISTED`` values do.
+
+    Similar texts differ in few values, but all of these may be rare ones."""
+    differ = 1 - percent / 100
+    missed = differ**LISTED * (1 + 1e-9)
+    return [next((m for m in range(LISTED, n + 1) if (differ * n / m) ** m <= missed), n + 1) for n in range(1, SEARCHED + 1)]
+
+
+def _lists(texts: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists (grp, key) of two texts or more. Lists of the same texts are given once.
+
+    A text goes into the lists of its first values. If some of them are common, it goes into those of enough rare values
+    instead; a text without enough of them goes into all of these lists."""
+    values = texts.select("key", F.posexplode(F.slice("retained", 1, SEARCHED)).alias("at", "grp"))
+    common = small_side(stored(values.groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") > BY_SKETCH)
+                               .select("grp", F.lit(True).alias("common")), "common"), BROADCAST_ROWS)
+    first = values.where(F.col("at") < LISTED)
+    touched = small_side(stored(first.join(common, "grp", "left_semi").select("key").distinct(), "touched"), BROADCAST_ROWS)
+    text = Window.partitionBy("key")
+    rare = F.count_if(F.col("common").isNull()).over(text.orderBy("at"))
+    enough = rare >= F.get(F.array(*map(F.lit, _rare_needed(percent))), F.col("at"))
+    searched = (values.join(touched, "key", "left_semi").join(common, "grp", "left").withColumn("enough", enough)
+                .withColumn("last", F.min(F.when(F.col("enough"), F.col("at"))).over(text)))
+    chosen = searched.where(F.when(F.col("common").isNull(), F.coalesce(F.col("at") <= F.col("last"), F.lit(True)))
+                            .otherwise(F.col("last").isNull() & (F.col("at") < LISTED)))
+    lists = stored(first.join(touched, "key", "left_anti").select("key", "grp").union(chosen.select("key", "grp")), "lists")
     once = (lists.groupBy("grp").agg(F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("texts"))
             .where("n > 1").groupBy("n", "texts").agg(F.min("grp").alias("grp")))
     return lists.join(once.select("grp"), "grp")
 
 
-def _split(texts: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
+def _split(texts: DataFrame, lists: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
     """How to split long lists: similar texts share another value soon after the list's own, and their sizes are in the same
     class or in neighbouring ones."""
     step = F.floor(F.log("n_shingles") / -np.log(percent / 100))
     later = F.slice("retained", F.array_position("retained", F.col("value")).cast("int") + 1, NEXT)
-    listed = texts.select("key", "n_shingles", "retained", F.explode(F.slice("retained", 1, LISTED)).alias("value"))
+    listed = lists.withColumnRenamed("grp", "value").join(texts.select("key", "n_shingles", "retained"), "key")
 
     def smaller(rows: DataFrame) -> DataFrame:
         return (rows.withColumn("second", F.explode(later)).withColumn("class", F.explode(F.array(step, step + 1)))
-                .select(F.xxhash64("value", "second", "class").alias("grp"), "key"))
+                .select(F.xxhash64("value", "second", "class").alias("grp"), "key", "settled"))
 
     def of(rest: DataFrame) -> DataFrame:
-        rest = rest.withColumnRenamed("grp", "value")
-        wanted = stored(smaller(listed.join(small_side(rest, BROADCAST_ROWS), ["value", "key"], "left_semi")).select("grp").distinct(), "wanted")
+        rest = small_side(rest.select(F.col("grp").alias("value"), "key", F.lit(False).alias("settled")), BROADCAST_ROWS)
+        wanted = stored(smaller(listed.join(rest, ["value", "key"])).select("grp").distinct(), "wanted")
         values = small_side(stored(rest.select("value").distinct(), "long-lists"), BROADCAST_ROWS)
-        rows = stored(smaller(listed.join(values, "value", "left_semi")).join(small_side(wanted, BROADCAST_ROWS), "grp", "left_semi"), "split")
+        marked = listed.join(values, "value", "left_semi").join(rest, ["value", "key"], "left").withColumn("settled", F.col("settled").isNull())
+        rows = stored(smaller(marked).join(small_side(wanted, BROADCAST_ROWS), "grp", "left_semi"), "split")
         several = rows.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
         return _with_sketches(rows.join(several, "grp"), texts)
 
@@ -241,8 +299,9 @@ def near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
         F.first("sketch").alias("sketch"), F.first("retained").alias("retained")), "texts")
 
     def of_sketches() -> DataFrame:
-        lists = _with_sketches(_lists(texts), texts)
-        found = connected_components(linked(lists, by_sketch(percent / 100 - 0.25), _split(texts, percent)))
+        lists = stored(_lists(texts, percent), "lists")
+        rows = _with_sketches(lists.withColumn("settled", F.lit(False)), texts)
+        found = connected_components(linked(rows, by_sketch(percent / 100 - 0.25), _split(texts, lists, percent)))
         return found.union(found.select("root", "root").distinct()).select(F.col("member").alias("key"), F.xxhash64("root").alias("grp"))
 
     families = stored_alone(of_sketches, "families")
@@ -250,7 +309,7 @@ def near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     members = docs.select("doc_id", "text").join(
         small_side(stored(wanted, "members"), BROADCAST_ROWS),
         F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.unhex(F.md5("text")) == F.col("of_digest"))).select(
-        "grp", "key", (1 / BY_SET + F.length("text") / CHARS).alias("weight"), F.col("text").alias("body"))
+        "grp", "key", (1 / BY_SET + F.length("text") / CHARS).alias("weight"), F.col("text").alias("body"), F.lit(False).alias("settled"))
     roots = stored_alone(lambda: connected_components(linked(members, by_set(percent, width))), "roots")
     classed = texts.select("key", "least_id").join(roots, F.col("key") == F.col("member"), "left").select(
         "key", "least_id", F.coalesce("root", "key").alias("root"))

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,24 @@ def test_near_copies_equal_brute_force(spark, texts, monkeypatch, small):
         assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in rows)
 
 
+def test_texts_with_a_common_line_are_listed_by_rare_values(spark, monkeypatch):
+    monkeypatch.setattr(bottom_sketches, "BY_SKETCH", 8)
+    line = " ".join(prose(5, 12))
+    made = [bottom_sketches.word_runs(f"{line} {' '.join(prose(2000 + k, 150))}", 3) for k in range(120)]
+    rows = [(bytes([k]), x[:bottom_sketches.SEARCHED].view(np.int64).tolist()) for k, x in enumerate(made)]
+    first = np.unique(np.concatenate([x[:bottom_sketches.LISTED] for x in made]), return_counts=True)[1]
+    assert first.max() > 8  # the line is among the first values of many texts
+    assert bottom_sketches._lists(spark.createDataFrame(rows, "key binary, retained array<long>"), 85).count() == 0
+
+
+def test_settled_texts_are_given_once():
+    group = pd.DataFrame({"part": 1, "grp": 1, "key": [bytes([k]) for k in range(50)], "large": True, "pivot": [k < 3 for k in range(50)],
+                          "settled": [k > 1 for k in range(50)], "body": "made up"})
+    found = pd.concat(bottom_sketches._compare(lambda bodies: np.eye(len(bodies), dtype=bool))(iter([group])))
+    assert found["key"].tolist() == [b"\0", b"\1", b"\2"] and found["pivot"].tolist() == [b"\0", b"\1", bottom_sketches.SETTLED]
+    assert found["near"].isna().all()
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, "d"), (None, None), (7, None)], "doc_id long, text string")
     rows = [(r["doc_id"], r["component_id"], r["kept"]) for r in bottom_sketches.near_copies(docs).collect()]
